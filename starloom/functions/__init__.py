@@ -107,3 +107,20 @@ def hash_key(cols: Sequence[ColumnOrName], sep: str = "") -> Column:
     else:
         joined = F.concat(*parts)
     return F.md5(joined)
+
+
+# ---------------------------------------------------------------- sketches
+
+# 2^14 buckets: about 0.8% relative standard error once a sketch leaves its
+# exact small-set modes, and at most 8 KB per group and task.
+HLL_LG_K = 14
+
+
+def approx_distinct(c: ColumnOrName, lg_k: int = HLL_LG_K) -> Column:
+    """Approximate distinct count from a mergeable HLL sketch.
+
+    Small sets are counted from exact coupon lists, so small groups are not
+    thrown off by two values landing in one register; sketches merge map-side,
+    so a hot group costs one sketch per task, not its raw values.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col(c), lg_k)).cast("long")
