@@ -1029,3 +1029,48 @@ LISTENERS_OF_SONG_SQL = f"""
 SELECT song, sessionId AS session_id, itemInSession AS item_in_session, firstName AS first_name, lastName AS last_name
 FROM {_PLAYS} WHERE song IS NOT NULL
 """
+
+
+# ------------------------------------------------------------ churn model
+
+CHURN_FEATURES = ["plays", "thumbs_up", "thumbs_down", "downgrades", "friends", "sessions", "active_days", "paid_flag"]
+
+
+def train_churn_model(features: DataFrame, max_iter: int = 50, reg: float = 0.01):
+    """Fit a standardised logistic regression of ``churned`` on the activity
+    features with Spark MLlib; returns the fitted pipeline."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    data = features.withColumn("paid_flag", F.col("paid").cast("double")).withColumn("label", F.col("churned").cast("double"))
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=CHURN_FEATURES, outputCol="raw_features", handleInvalid="keep"),
+            StandardScaler(inputCol="raw_features", outputCol="features"),
+            LogisticRegression(maxIter=max_iter, regParam=reg, labelCol="label", featuresCol="features"),
+        ]
+    )
+    return pipeline.fit(data)
+
+
+def score_churn(model, features: DataFrame) -> DataFrame:
+    """Per user: the churn label, the model's churn probability and its prediction."""
+    from pyspark.ml.functions import vector_to_array
+
+    data = features.withColumn("paid_flag", F.col("paid").cast("double"))
+    scored = model.transform(data)
+    return scored.select(
+        "user_id",
+        "churned",
+        vector_to_array("probability")[1].alias("churn_probability"),
+        (F.col("prediction") == 1.0).alias("predicted_churn"),
+    )
+
+
+def churn_model_query(spark, sf_dir):
+    """Train on every user's features and score each user."""
+    features = churn_user_features(_events(spark, sf_dir)).cache()
+    model = train_churn_model(features)
+    model.write().overwrite().save(new_work_dir(spark, "churn_model"))
+    return score_churn(model, features)

@@ -164,7 +164,11 @@ def write_csv(
     out = df
     if num_files is not None:
         out = out.repartition(num_files)
-    writer = out.write.mode(mode).option("header", str(header).lower()).option("sep", sep).option("escape", '"')
+    writer = (
+        out.write.mode(mode).option("header", str(header).lower()).option("sep", sep).option("escape", '"')
+        # Keep text exactly as it is: the writer trims edge spaces by default.
+        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+    )
     if quote_all:
         writer = writer.option("quoteAll", "true")
     if partition_by:

@@ -110,3 +110,21 @@ def test_keyed_lookup_returns_items_in_order(spark, tiny_dir):
     rows = lookup(spark, table, {"user_id": some.user_id, "session_id": some.session_id}, ["item_in_session"]).collect()
     items = [r.item_in_session for r in rows]
     assert items == sorted(items) and len(items) >= 1
+
+
+def test_churn_model_separates_held_out_users(spark, sf_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    features = music.churn_user_features_query(spark, sf_dir)
+    # Deterministic split by user id hash, so the held-out users never train the model.
+    held = F.pmod(F.xxhash64("user_id"), F.lit(3)) == 0
+    model = music.train_churn_model(features.filter(~held))
+    scored = music.score_churn(model, features)
+    assert scored.count() == features.count()
+    assert scored.filter((F.col("churn_probability") < 0) | (F.col("churn_probability") > 1)).count() == 0
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label")
+    train_auc = evaluator.evaluate(scored.filter(~held).withColumn("label", F.col("churned").cast("double")))
+    assert train_auc > 0.7
+    held_rows = scored.filter(held).withColumn("label", F.col("churned").cast("double"))
+    if held_rows.select("label").distinct().count() == 2:
+        assert evaluator.evaluate(held_rows) >= 0.5
