@@ -124,3 +124,19 @@ def approx_distinct(c: ColumnOrName, lg_k: int = HLL_LG_K) -> Column:
     so a hot group costs one sketch per task, not its raw values.
     """
     return F.hll_sketch_estimate(F.hll_sketch_agg(col(c), lg_k)).cast("long")
+
+
+# ---------------------------------------------------------------- maps and text
+
+def map_to_columns(df, map_col: str, keys: Sequence[str]):
+    """Spread the named entries of a map column into columns (missing keys give NULL)."""
+    return df.select("*", *[F.element_at(F.col(map_col), F.lit(k)).alias(k) for k in keys]).drop(map_col)
+
+
+def truncate(c: ColumnOrName, n: int) -> Column:
+    """The first ``n`` characters."""
+    return F.substring(col(c), 1, n)
+
+
+def lower_text(c: ColumnOrName) -> Column:
+    return F.lower(col(c))

@@ -50,6 +50,15 @@ def albums_1nf(orders: DataFrame, customer: DataFrame, lineitem: DataFrame, part
     )
 
 
+def split_2nf(orders: DataFrame, customer: DataFrame, lineitem: DataFrame, part: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Second normal form: a header table keyed by transaction and a detail
+    table keyed by (transaction, position) holding the albums."""
+    one_nf = albums_1nf(orders, customer, lineitem, part)
+    header = transactions(orders, customer)
+    detail = one_nf.select("transaction_id", "position", "album_name")
+    return header, detail
+
+
 def cashier_table(orders: DataFrame) -> DataFrame:
     """Third normal form: each distinct cashier with a dense, deterministic id."""
     names = orders.select(F.col("o_orderpriority").alias("cashier_name")).distinct()
