@@ -80,10 +80,17 @@ def revenue_3nf(t: dict[str, DataFrame]) -> DataFrame:
 
 # ------------------------------------------------------------ dimensions
 
-def dim_date(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
-    """One row per date that has a sale, with calendar parts and an ISO weekend flag."""
-    sold = lineitem.select(F.col("l_orderkey").alias("o_orderkey")).distinct()
-    d = orders.join(sold, "o_orderkey", "left_semi").select(F.to_date("o_orderdate").alias("date")).distinct()
+def dim_date(lineitem: DataFrame | None, orders: DataFrame) -> DataFrame:
+    """One row per date that has a sale, with calendar parts and an ISO weekend flag.
+
+    Without ``lineitem`` every order date is kept: a superset that still joins
+    every sale, for queries that only look dates up and should not scan the
+    line items a second time.
+    """
+    if lineitem is not None:
+        sold = lineitem.select(F.col("l_orderkey").alias("o_orderkey")).distinct()
+        orders = orders.join(sold, "o_orderkey", "left_semi")
+    d = orders.select(F.to_date("o_orderdate").alias("date")).distinct()
     return d.select(
         SF.date_key("date").alias("date_key"),
         "date",
@@ -231,9 +238,16 @@ def _level() -> F.Column:
     return expr
 
 
+def _finest(s: DataFrame) -> DataFrame:
+    """Sales summed at the finest (month, country) grain. Sums add up exactly, so
+    the coarser levels are computed from this small table instead of expanding
+    every sale once per level."""
+    return s.groupBy("month", "country").agg(F.sum("amount").alias("amount"))
+
+
 def olap_grouping_sets(s: DataFrame) -> DataFrame:
-    """Total, by month, by country and by both, in one pass (one Expand, one shuffle)."""
-    g = s.groupingSets([[], ["month"], ["country"], ["month", "country"]], "month", "country")
+    """Total, by month, by country and by both, in one result."""
+    g = _finest(s).groupingSets([[], ["month"], ["country"], ["month", "country"]], "month", "country")
     return g.agg(_level().alias("level"), _money_total().alias("revenue")).select(
         "level", "month", "country", "revenue"
     )
@@ -242,7 +256,7 @@ def olap_grouping_sets(s: DataFrame) -> DataFrame:
 def olap_cube(s: DataFrame) -> DataFrame:
     """Every subset of (month, country); equal to ``olap_grouping_sets``."""
     return (
-        s.cube("month", "country")
+        _finest(s).cube("month", "country")
         .agg(_level().alias("level"), _money_total().alias("revenue"))
         .select("level", "month", "country", "revenue")
     )
@@ -267,13 +281,26 @@ def union_all_levels(s: DataFrame) -> DataFrame:
     return out.select(F.col("month").cast("string").alias("month"), F.col("country").cast("string"), "revenue")
 
 
+def per_order(lineitem: DataFrame, **sums: F.Column) -> DataFrame:
+    """Line items summed per order (plus a line count) before they meet the orders.
+
+    Every line of an order shares the order's date and customer, so answers
+    grouped by those can be summed per order first: the join then sees one
+    row per order instead of one per line, and the line side arrives already
+    partitioned on the join key.
+    """
+    return lineitem.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(
+        *[F.sum(c).alias(name) for name, c in sums.items()], F.count(F.lit(1)).alias("lines")
+    )
+
+
 def revenue_by_month(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments per month number, years pooled."""
-    j = lineitem.select("l_orderkey", F.col("l_extendedprice").cast(MONEY).alias("amount")).join(
-        orders.select("o_orderkey", "o_orderdate"), F.col("l_orderkey") == F.col("o_orderkey")
+    j = per_order(lineitem, amount=F.col("l_extendedprice").cast(MONEY)).join(
+        orders.select("o_orderkey", "o_orderdate"), "o_orderkey"
     )
     return j.groupBy(F.month("o_orderdate").alias("month")).agg(
-        _money_total().alias("revenue"), F.count(F.lit(1)).alias("payments")
+        _money_total().alias("revenue"), F.sum("lines").cast("long").alias("payments")
     )
 
 
@@ -287,8 +314,8 @@ def top_films_by_revenue(lineitem: DataFrame, part: DataFrame, k: int = 10) -> D
 
 def top_cities_by_revenue(t: dict[str, DataFrame], k: int = 10) -> DataFrame:
     j = (
-        t["lineitem"].select("l_orderkey", F.col("l_extendedprice").cast(MONEY).alias("amount"))
-        .join(t["orders"].select("o_orderkey", "o_custkey"), F.col("l_orderkey") == F.col("o_orderkey"))
+        per_order(t["lineitem"], amount=F.col("l_extendedprice").cast(MONEY))
+        .join(t["orders"].select("o_orderkey", "o_custkey"), "o_orderkey")
         .join(t["customer"].select("c_custkey", "c_nationkey"), F.col("o_custkey") == F.col("c_custkey"))
         .join(t["nation"].select("n_nationkey", F.col("n_name").alias("city")), F.col("c_nationkey") == F.col("n_nationkey"))
     )
@@ -355,7 +382,7 @@ def revenue_star_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     return revenue_star(
         fact_sales(t, with_key=False),
-        dim_date(t["lineitem"], t["orders"]),
+        dim_date(None, t["orders"]),
         dim_customer(t["customer"], t["nation"], t["region"], DEFAULT_AS_OF),
         dim_movie(t["part"]),
     )

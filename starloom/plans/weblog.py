@@ -28,37 +28,47 @@ PARSED_COLUMNS = [
 ]
 
 
+_SEP = "\u0001"
+_GROUPS = 9
+
+
 def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """One row per line, repeats and empty lines kept."""
+    """One row per line, repeats and empty lines kept.
+
+    The pattern runs once per line: a replace rewrites a matching line as its
+    nine groups joined by a control character, and a split takes them apart.
+    A line that does not match comes back unchanged and splits into one piece.
+    """
     v = F.coalesce(F.col(value_col), F.lit(""))
+    joined = F.regexp_replace(v, ACCESS_LOG_PATTERN, _SEP.join(f"${i}" for i in range(1, _GROUPS + 1)))
+    x = lines.select(F.split(joined, _SEP).alias("_g"), v.contains(_SEP).alias("_has_sep"))
 
     def g(i: int) -> F.Column:
-        return F.regexp_extract(v, ACCESS_LOG_PATTERN, i)
+        return F.get(F.col("_g"), i - 1)
 
-    matched = v.rlike(ACCESS_LOG_PATTERN)
-    when_valid = F.col("_ok")
-    x = lines.select(
-        matched.alias("_m"),
+    x = x.select(
+        ((F.size("_g") == _GROUPS) & ~F.col("_has_sep")).alias("_m"),
         g(1).alias("_host"), g(2).alias("_ident"), g(3).alias("_user"),
         SF.parse_timestamp(g(4), ACCESS_LOG_TIME_FORMAT).alias("_time"),
         g(5).alias("_method"), g(6).alias("_endpoint"), g(7).alias("_protocol"),
         g(8).alias("_status"), g(9).alias("_size"),
     ).withColumn("_ok", F.col("_m") & F.col("_time").isNotNull())
+    ok = F.col("_ok")
 
-    def keep(c: str, expr: F.Column | None = None) -> F.Column:
-        return F.when(when_valid, expr if expr is not None else F.col(c))
+    def keep(expr: F.Column) -> F.Column:
+        return F.when(ok, expr)
 
     return x.select(
-        keep("_host").alias("host"),
-        keep("_ident").alias("client_identd"),
-        keep("_user").alias("user_id"),
-        keep("_time").alias("date_time"),
-        keep("_method").alias("method"),
-        keep("_endpoint").alias("endpoint"),
-        keep("", F.when(F.col("_protocol") != "", F.col("_protocol"))).alias("protocol"),
-        keep("", F.col("_status").try_cast("int")).alias("response_code"),
-        keep("", F.when(F.col("_size") == "-", F.lit(0).cast("long")).otherwise(F.col("_size").try_cast("long"))).alias("content_size"),
-        F.coalesce(when_valid, F.lit(False)).alias("is_valid"),
+        keep(F.col("_host")).alias("host"),
+        keep(F.col("_ident")).alias("client_identd"),
+        keep(F.col("_user")).alias("user_id"),
+        keep(F.col("_time")).alias("date_time"),
+        keep(F.col("_method")).alias("method"),
+        keep(F.col("_endpoint")).alias("endpoint"),
+        keep(F.when(F.col("_protocol") != "", F.col("_protocol"))).alias("protocol"),
+        keep(F.col("_status").try_cast("int")).alias("response_code"),
+        keep(F.when(F.col("_size") == "-", F.lit(0).cast("long")).otherwise(F.col("_size").try_cast("long"))).alias("content_size"),
+        F.coalesce(ok, F.lit(False)).alias("is_valid"),
     )
 
 
