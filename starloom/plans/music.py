@@ -31,7 +31,7 @@ from starloom.operators.loads import (
 )
 from starloom.operators.windows import running_flag_count
 from starloom.session import new_work_dir, use_utc
-from starloom.sources import read_table
+from starloom.sources import read_table, rebalance
 
 PLAY_PAGE = "NextSong"
 EVENT_KEY = ["sessionId", "itemInSession"]
@@ -574,7 +574,7 @@ def write_lake_star(star: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
         path = f"{out_dir}/{name}"
         parts = LAKE_PARTITIONS[name]
         if parts:
-            df.repartition(*[F.col(c) for c in parts]).write.mode("overwrite").partitionBy(*parts).parquet(path)
+            rebalance(df, parts).write.mode("overwrite").partitionBy(*parts).parquet(path)
         else:
             df.write.mode("overwrite").parquet(path)
         paths[name] = path

@@ -114,16 +114,21 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+UNSPLITTABLE_SUFFIXES = (".gz", ".zst", ".zip", ".lz4", ".snappy")
+
+
 def read_text_spread(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Read text lines and make sure they are spread over many tasks.
 
-    Split parts are read one task per part (or per split). A single gzip file
-    cannot be split, so it arrives in one partition; it is then dealt out
-    round-robin so that later stages run in parallel.
+    Split parts are read one task per part (or per split). A compressed file
+    that cannot be split is read by one task, so when fewer such files than
+    ``min_partitions`` arrive, the lines are dealt out round-robin so that
+    later stages run in parallel.
     """
     df = spark.read.text(path)
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    files = df.inputFiles()
+    if len(files) < target and all(f.endswith(UNSPLITTABLE_SUFFIXES) for f in files):
         df = df.repartition(target)
     return df
 
@@ -135,17 +140,25 @@ def write_parquet(
     partition_by: Sequence[str] | None = None,
     compression: str = "snappy",
 ) -> None:
-    """Write Parquet. With partition columns the data is first clustered on them,
-    so each task writes few files instead of one per partition value."""
+    """Write Parquet. With partition columns the rows are first rebalanced on
+    them, so each task writes few files instead of one per partition value,
+    and adaptive execution splits a partition value holding many rows over
+    several tasks instead of one."""
     writer_df = df
     if partition_by:
-        writer_df = df.repartition(*[F.col(c) for c in partition_by])
+        writer_df = rebalance(df, partition_by)
         writer = writer_df.write.mode(mode).partitionBy(*partition_by)
     else:
         writer = writer_df.write.mode(mode)
     writer.option("compression", compression).parquet(path)
 
 
+def rebalance(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Cluster rows on ``cols`` for a partitioned write; adaptive execution
+    splits skewed clusters and merges small ones (the REBALANCE hint)."""
+    return df.hint("rebalance", *cols)
+
+
 def write_csv(
     df: DataFrame,
     path: str,
