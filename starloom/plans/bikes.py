@@ -65,6 +65,23 @@ def station_traffic(trips: DataFrame) -> DataFrame:
     )
 
 
+def station_daily_balance(trips: DataFrame) -> DataFrame:
+    """Per station and UTC day of the trip start: departures, arrivals and the
+    net inflow (arrivals minus departures), the quantity rebalancing plans
+    around. Both sides are aggregated before they are joined."""
+    day = F.to_date("start_time")
+    dep = trips.groupBy(F.col("from_station_id").alias("station_id"), day.alias("day")).agg(F.count(F.lit(1)).alias("departures"))
+    arr = trips.groupBy(F.col("to_station_id").alias("station_id"), day.alias("day")).agg(F.count(F.lit(1)).alias("arrivals"))
+    j = dep.join(arr, ["station_id", "day"], "full")
+    return j.select(
+        "station_id",
+        "day",
+        F.coalesce("departures", F.lit(0)).cast("long").alias("departures"),
+        F.coalesce("arrivals", F.lit(0)).cast("long").alias("arrivals"),
+        (F.coalesce("arrivals", F.lit(0)) - F.coalesce("departures", F.lit(0))).cast("long").alias("net_inflow"),
+    )
+
+
 def older_riders(trips: DataFrame) -> DataFrame:
     return trips.filter((F.col("birthyear") > 0) & (F.col("birthyear") <= OLDER_MAX_BIRTHYEAR))
 
@@ -213,6 +230,10 @@ def station_traffic_query(spark, sf_dir):
     return station_traffic(_t(spark, sf_dir, "bike_trips"))
 
 
+def station_daily_balance_query(spark, sf_dir):
+    return station_daily_balance(_t(spark, sf_dir, "bike_trips"))
+
+
 def rider_cohorts_query(spark, sf_dir):
     return rider_cohorts(spark, _t(spark, sf_dir, "bike_trips"), new_work_dir(spark, "rider_cohorts"))
 
@@ -257,6 +278,17 @@ SELECT n.station_id, n.station_name, d.num_departures, a.num_arrivals
 FROM names n JOIN dep d ON d.station_id = n.station_id JOIN arr a ON a.station_id = n.station_id
 """
 
+STATION_DAILY_BALANCE_SQL = """
+WITH dep AS (SELECT from_station_id AS station_id, CAST(timezone('UTC', start_time) AS DATE) AS day, COUNT(*) AS departures
+             FROM bike_trips GROUP BY 1, 2),
+     arr AS (SELECT to_station_id AS station_id, CAST(timezone('UTC', start_time) AS DATE) AS day, COUNT(*) AS arrivals
+             FROM bike_trips GROUP BY 1, 2)
+SELECT coalesce(d.station_id, a.station_id) AS station_id, coalesce(d.day, a.day) AS day,
+       coalesce(departures, 0) AS departures, coalesce(arrivals, 0) AS arrivals,
+       coalesce(arrivals, 0) - coalesce(departures, 0) AS net_inflow
+FROM dep d FULL JOIN arr a ON d.station_id = a.station_id AND d.day = a.day
+"""
+
 RIDER_COHORTS_SQL = """
 SELECT 'older' AS cohort, trip_id, birthyear FROM bike_trips WHERE birthyear > 0 AND birthyear <= 1945
 UNION ALL

@@ -412,6 +412,42 @@ def churn_user_features(events: DataFrame) -> DataFrame:
     )
 
 
+def session_summary(events: DataFrame) -> DataFrame:
+    """One row per (user, session) of logged-in users: first and last event time,
+    events, plays, distinct songs played and the level at the session's last event.
+    One aggregation; a long session is summed per task before the shuffle."""
+    e = known_user_events(events)
+    last = F.max(F.struct(F.col("ts"), F.col("itemInSession"), F.col("level"))).alias("_last")
+    agg = e.groupBy(F.col("userId").alias("user_id"), F.col("sessionId").alias("session_id")).agg(
+        F.min("ts").alias("started_ms"),
+        F.max("ts").alias("ended_ms"),
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("page") == PLAY_PAGE).alias("plays"),
+        F.count_distinct(F.when(F.col("page") == PLAY_PAGE, F.col("song"))).alias("distinct_songs"),
+        last,
+    )
+    return agg.select(
+        "user_id", "session_id", "started_ms", "ended_ms", "events", "plays", "distinct_songs",
+        F.col("_last.level").alias("last_level"),
+    )
+
+
+FILE_DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})-events"
+
+
+def late_event_report(events: DataFrame) -> DataFrame:
+    """Per delivery file: rows, rows whose UTC event day is before the file's day,
+    and the largest delay in days (0 when none is late). Sizes how late data
+    can arrive, which bounds how long an incremental load must look back."""
+    file_day = F.to_date(F.regexp_extract("file_name", FILE_DAY_PATTERN, 1))
+    late_days = F.datediff(file_day, SF.epoch_ms_to_date("ts"))
+    return events.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late_days > 0).alias("late_rows"),
+        F.greatest(F.coalesce(F.max(late_days), F.lit(0)), F.lit(0)).alias("max_days_late"),
+    )
+
+
 # ------------------------------------------------------------ keyed tables
 
 def plays_by_session_item_rows(events: DataFrame) -> DataFrame:
@@ -767,6 +803,14 @@ def avg_plays_between_home_query(spark, sf_dir):
     return avg_plays_between_home(_events(spark, sf_dir))
 
 
+def session_summary_query(spark, sf_dir):
+    return session_summary(_events(spark, sf_dir))
+
+
+def late_event_report_query(spark, sf_dir):
+    return late_event_report(_events(spark, sf_dir))
+
+
 def churn_user_features_query(spark, sf_dir):
     return churn_user_features(_events(spark, sf_dir))
 
@@ -990,6 +1034,23 @@ SELECT userId AS user_id,
 FROM {_USER_EVENTS} GROUP BY userId
 """
 
+SESSION_SUMMARY_SQL = f"""
+SELECT userId AS user_id, sessionId AS session_id, min(ts) AS started_ms, max(ts) AS ended_ms, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       COUNT(DISTINCT CASE WHEN page = 'NextSong' THEN song END) AS distinct_songs,
+       (list(level ORDER BY ts DESC, itemInSession DESC))[1] AS last_level
+FROM {_USER_EVENTS} GROUP BY userId, sessionId
+"""
+
+LATE_EVENTS_PER_FILE_SQL = r"""
+SELECT file_name, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE file_day - event_day > 0) AS late_rows,
+       CAST(greatest(coalesce(max(file_day - event_day), 0), 0) AS INTEGER) AS max_days_late
+FROM (SELECT file_name, CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})-events', 1) AS DATE) AS file_day,
+             DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS event_day FROM listen_events)
+GROUP BY file_name
+"""
+
 SONG_LAST_WRITE_SQL = """
 SELECT song_id, title, artist_id, year, duration FROM (
   SELECT *, row_number() OVER (PARTITION BY song_id

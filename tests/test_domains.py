@@ -15,6 +15,7 @@ ORACLE_CASES = [
     (weblog.status_code_counts_query, weblog.REQUESTS_AND_BYTES_PER_STATUS_SQL),
     (bikes.station_traffic_query, bikes.STATION_TRAFFIC_SQL),
     (bikes.rider_cohorts_query, bikes.RIDER_COHORTS_SQL),
+    (bikes.station_daily_balance_query, bikes.STATION_DAILY_BALANCE_SQL),
     (bikes.oldest_youngest_riders_query, bikes.OLDEST_YOUNGEST_SQL),
     (bikes.rides_per_bike_query, bikes.RIDES_PER_BIKE_SQL),
     (bikes.stations_per_city_query, bikes.STATIONS_PER_CITY_SQL),

@@ -27,6 +27,8 @@ ORACLE_CASES = [
     (music.home_periods_rows_query, music.HOME_PERIODS_BY_ROW_SQL),
     (music.avg_plays_between_home_query, music.MEAN_PLAYS_PER_HOME_PERIOD_SQL),
     (music.churn_user_features_query, music.USER_CHURN_FEATURES_SQL),
+    (music.session_summary_query, music.SESSION_SUMMARY_SQL),
+    (music.late_event_report_query, music.LATE_EVENTS_PER_FILE_SQL),
     (music.songs_last_wins_query, music.SONG_LAST_WRITE_SQL),
     (music.artists_insert_ignore_query, music.ARTIST_FIRST_ROW_SQL),
     (music.plays_by_session_item_query, music.PLAY_BY_SESSION_ITEM_SQL),
@@ -42,7 +44,7 @@ def test_matches_reference_sql(spark, sf_dir, query, sql):
     assert_same(query(spark, sf_dir), sql, sf_dir)
 
 
-@pytest.mark.parametrize("query,sql", ORACLE_CASES[:23], ids=[q.__name__ for q, _ in ORACLE_CASES[:23]])
+@pytest.mark.parametrize("query,sql", ORACLE_CASES[:25], ids=[q.__name__ for q, _ in ORACLE_CASES[:25]])
 def test_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), sql, odd_dir)
 
