@@ -30,7 +30,7 @@ from starloom.operators.loads import (
     write_version,
 )
 from starloom.operators.windows import running_flag_count
-from starloom.session import new_work_dir, use_utc
+from starloom.session import cut_lineage, new_work_dir, use_utc
 from starloom.sources import read_table, rebalance
 
 PLAY_PAGE = "NextSong"
@@ -490,7 +490,7 @@ KEYED_TABLES = {
 }
 
 
-def build_keyed_table(spark: SparkSession, events: DataFrame, name: str, location: str, buckets: int = 64) -> str:
+def build_keyed_table(spark: SparkSession, events: DataFrame, name: str, location: str, buckets: int | None = None) -> str:
     """Write one query's keyed table under ``location`` and return its table name."""
     rows, key, clustering = KEYED_TABLES[name]
     db = create_database(spark, location, "music_keyed")
@@ -558,7 +558,7 @@ def upsert_users_by_batch(spark: SparkSession, events: DataFrame, batch_col: str
     (small) users table as a new version. The result equals loading all
     batches at once, and re-applying a batch changes nothing.
     """
-    summaries = user_summaries(events, batch_col).checkpoint(eager=True)
+    summaries = cut_lineage(user_summaries(events, batch_col))
     batches = [r[0] for r in summaries.select(batch_col).distinct().orderBy(batch_col).collect()]
     schema = summaries.drop(batch_col).schema
     path = None
