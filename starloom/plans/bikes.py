@@ -268,7 +268,7 @@ def trips_csv_by_usertype_query(spark, sf_dir):
     return read_trips_by_type(spark, f"{base}/by_usertype")
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ SQL stating the expected answers (DuckDB)
 
 STATION_TRAFFIC_SQL = """
 WITH dep AS (SELECT from_station_id AS station_id, COUNT(*) AS num_departures FROM bike_trips GROUP BY 1),

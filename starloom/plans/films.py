@@ -314,7 +314,7 @@ def film_warehouse_load_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return warehouse_load(spark, f"{base}/wide", f"{db}.titles", f"{base}/warehouse/titles")
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ SQL stating the expected answers (DuckDB)
 
 def _clean_sql(table: str, columns: list[str]) -> str:
     cols = ", ".join(f"NULLIF({c}, '\\N') AS {c}" for c in columns)

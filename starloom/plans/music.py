@@ -877,7 +877,7 @@ def music_keyed_load_query(spark, sf_dir):
     return expand_first_last(spark.read.parquet(paths["users"]), ["user_id"], USER_FIRST, USER_LAST)
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ SQL stating the expected answers (DuckDB)
 
 _PLAYS = "(SELECT DISTINCT * FROM listen_events WHERE page = 'NextSong')"
 _USER_EVENTS = "(SELECT DISTINCT * FROM listen_events WHERE userId <> '')"

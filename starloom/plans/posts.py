@@ -132,7 +132,7 @@ def pos_tagging_model_query(spark, sf_dir):
     return trained_proper_nouns(spark, _p(spark, sf_dir), new_work_dir(spark, "pos_model") + "/model")
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ SQL stating the expected answers (DuckDB)
 
 TITLE_WORDS_SQL = """
 SELECT token, COUNT(*) AS count FROM (SELECT unnest(string_split(data.title, ' ')) AS token FROM forum_posts

@@ -466,7 +466,7 @@ def rental_star_build_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ SQL stating the expected answers (DuckDB)
 
 SALES_CTE_SQL = """
 WITH sales AS (

@@ -194,7 +194,7 @@ def similar_product_components_query(spark, sf_dir):
     return similar_product_components(_r(spark, sf_dir))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ SQL stating the expected answers (DuckDB)
 
 AVG_RATING_FIRST_TITLES_SQL = """
 SELECT product_title, avg(review_rating) AS avg_rating FROM product_reviews

@@ -139,7 +139,7 @@ def big_spenders_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return big_spenders(t["orders"], t["customer"], t["nation"])
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ SQL stating the expected answers (DuckDB)
 
 ALBUMS_FIRST_NORMAL_FORM_SQL = """
 WITH lines AS (

@@ -132,7 +132,7 @@ def status_code_counts_query(spark, sf_dir):
     return status_code_counts(_lines(spark, sf_dir))
 
 
-# ------------------------------------------------------------ reference SQL (DuckDB)
+# ------------------------------------------------------------ SQL stating the expected answers (DuckDB)
 
 _PARSED = f"""
 (SELECT *, m AND t IS NOT NULL AS ok FROM (

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB's answer to the reference SQL."""
+"""Compare a Spark result with DuckDB's answer to the SQL that states the expected result."""
 
 import datetime as dt
 import decimal

@@ -37,7 +37,7 @@ ORACLE_CASES = [
 
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[q.__name__ for q, _ in ORACLE_CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, query, sql, scale):
+def test_matches_expected_sql(spark, query, sql, scale):
     d = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same(query(spark, d), sql, d)
 

@@ -40,7 +40,7 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[q.__name__ for q, _ in ORACLE_CASES])
-def test_matches_reference_sql(spark, sf_dir, query, sql):
+def test_matches_expected_sql(spark, sf_dir, query, sql):
     assert_same(query(spark, sf_dir), sql, sf_dir)
 
 
