@@ -188,8 +188,11 @@ def revenue_star(
     fact: DataFrame, dates: DataFrame, customers: DataFrame, movies: DataFrame
 ) -> DataFrame:
     """Revenue by film title, month and customer city from the star."""
+    # A sale whose order has no date carries a NULL date key, which the date
+    # dimension holds as its unknown-date member: match keys null-safely.
+    d = dates.select(F.col("date_key").alias("_date_key"), "month")
     return (
-        fact.join(dates.select("date_key", "month"), "date_key")
+        fact.join(d, fact.date_key.eqNullSafe(d._date_key))
         .join(customers.select("customer_key", "city"), "customer_key")
         .join(movies.select("movie_key", "title"), "movie_key")
         .groupBy("title", "month", "city")
@@ -359,8 +362,8 @@ def orphan_fact_keys(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
     ]
     parts = []
     for dim, fk, pk in checks:
-        d = spark.read.parquet(paths[dim]).select(F.col(pk).alias(fk))
-        parts.append(fact.join(d, fk, "left_anti").agg(F.count(F.lit(1)).alias("orphans")).select(F.lit(dim).alias("dimension"), "orphans"))
+        d = spark.read.parquet(paths[dim]).select(F.col(pk).alias("_pk"))
+        parts.append(fact.join(d, fact[fk].eqNullSafe(d["_pk"]), "left_anti").agg(F.count(F.lit(1)).alias("orphans")).select(F.lit(dim).alias("dimension"), "orphans"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

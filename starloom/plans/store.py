@@ -39,7 +39,8 @@ def albums_1nf(orders: DataFrame, customer: DataFrame, lineitem: DataFrame, part
     lines = lineitem.select("l_orderkey", *ALBUM_ORDER).join(
         part.select("p_partkey", F.col("p_name").alias("album_name")), F.col("l_partkey") == F.col("p_partkey")
     )
-    w = Window.partitionBy("l_orderkey").orderBy(*[F.col(c).asc_nulls_first() for c in ALBUM_ORDER])
+    # Ascending with NULLs last, as SQL databases order by default.
+    w = Window.partitionBy("l_orderkey").orderBy(*[F.col(c).asc_nulls_last() for c in ALBUM_ORDER])
     positioned = lines.select(
         F.col("l_orderkey").alias("transaction_id"),
         (F.row_number().over(w) - 1).cast("int").alias("position"),

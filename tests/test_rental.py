@@ -47,3 +47,13 @@ def test_star_build_keys_unique_and_found(spark, tiny_dir):
     assert fact.select("sales_key").distinct().count() == n
     keys = [r.sales_key for r in fact.select("sales_key").collect()]
     assert sorted(keys) == list(range(1, n + 1))
+
+
+@pytest.mark.parametrize("query,sql", ORACLE_CASES, ids=[q.__name__ for q, _ in ORACLE_CASES])
+def test_odd_rows(spark, odd_dir, query, sql):
+    assert_same(query(spark, odd_dir), sql, odd_dir)
+
+
+def test_star_build_on_odd_rows_finds_every_key(spark, odd_dir):
+    fact = rental.rental_star_build_query(spark, odd_dir)
+    assert fact.select("sales_key").distinct().count() == fact.count()
