@@ -137,9 +137,20 @@ def artists_one_per_id(catalog: DataFrame) -> DataFrame:
     return first_per_key(dim_artists(catalog), ["artist_id"], ARTIST_ORDER)
 
 
-def dim_users(events: DataFrame) -> DataFrame:
-    """One row per user seen in plays, with names, gender and level of the last play."""
+def dim_users(events: DataFrame, distinct_rows: bool = False) -> DataFrame:
+    """One row per user seen in plays, with names, gender and level of the last play.
+
+    With ``distinct_rows`` every distinct (user, names, gender, level) row is
+    kept instead, so a user whose level changed appears once per level."""
     p = plays(events).filter(F.col("userId") != "")
+    if distinct_rows:
+        return p.select(
+            F.col("userId").alias("user_id"),
+            F.col("firstName").alias("first_name"),
+            F.col("lastName").alias("last_name"),
+            "gender",
+            "level",
+        ).distinct()
     last = last_per_key(
         p.select(F.col("userId").alias("user_id"), *EVENT_ORDER, "firstName", "lastName", "gender", "level"),
         ["user_id"],
