@@ -3,10 +3,10 @@
 A plain ``sum(flag) OVER (PARTITION BY user ORDER BY ts)`` sorts each user's
 whole history in one task; one user holding a third of all events would make
 that task a third of the job. Here each group's timeline is cut into chunks
-(one day by default). The count is the sum of two parts:
+(one hour of epoch milliseconds by default). The count is the sum of two parts:
 
-* the flags of earlier chunks (later chunks, when counting forwards), from a
-  window over one row per (group, chunk), which is small;
+* the flags of earlier chunks (later chunks, when counting from the end),
+  from a window over one row per (group, chunk), which is small;
 * the flags inside the row's own chunk, from a window partitioned by
   (group, chunk), so no task holds more than one chunk of one group.
 
@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_MS = 86_400_000
+HOUR_MS = 3_600_000
 
 
 def running_flag_count(
@@ -34,13 +35,17 @@ def running_flag_count(
     at_or_after: bool = False,
     frame: str = "range",
     tie_cols: Sequence[str] = (),
-    chunk_size: int = DAY_MS,
+    chunk_size: int = HOUR_MS,
+    nulls_last: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the number of flagged rows of the same group at or before
     each row (``at_or_after=True``: at or after it).
 
     ``frame="range"`` counts rows with an equal ``order_col`` together;
     ``frame="rows"`` walks rows one by one in (``order_col``, ``tie_cols``) order.
+    ``order_col`` is numeric; rows are chunked by ``floor(order_col / chunk_size)``.
+    ``nulls_last`` orders NULLs after every value (ascending counts only), as
+    SQL databases do by default; otherwise they come first, as in Spark.
     """
     if frame not in ("range", "rows"):
         raise ValueError("frame must be 'range' or 'rows'")
@@ -48,12 +53,17 @@ def running_flag_count(
         "_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("long")
     )
     per_chunk = x.groupBy(*by, "_chunk").agg(F.sum("_flag").alias("_chunk_flags"))
-    chunk_order = F.col("_chunk").desc() if at_or_after else F.col("_chunk").asc()
+    if at_or_after:
+        chunk_order = F.col("_chunk").desc()
+    else:
+        chunk_order = F.col("_chunk").asc_nulls_last() if nulls_last else F.col("_chunk").asc()
     before = Window.partitionBy(*by).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
     carry = per_chunk.select(*by, "_chunk", F.coalesce(F.sum("_chunk_flags").over(before), F.lit(0)).alias("_carry"))
 
     def directed(c: str) -> Column:
-        return F.col(c).desc() if at_or_after else F.col(c).asc()
+        if at_or_after:
+            return F.col(c).desc()
+        return F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc()
 
     inner_w = Window.partitionBy(*by, "_chunk")
     if frame == "range":
@@ -63,8 +73,14 @@ def running_flag_count(
             Window.unboundedPreceding, Window.currentRow
         )
     inner = x.withColumn("_inner", F.sum("_flag").over(inner_w))
+    # NULL groups and the NULL chunk are groups too: match them null-safely.
+    keys = [*by, "_chunk"]
+    c = carry.select(*[F.col(k).alias(f"_c_{i}") for i, k in enumerate(keys)], "_carry")
+    cond = F.lit(True)
+    for i, k in enumerate(keys):
+        cond = cond & inner[k].eqNullSafe(c[f"_c_{i}"])
     return (
-        inner.join(carry, [*by, "_chunk"])
+        inner.join(c, cond)
         .withColumn(out_col, (F.col("_inner") + F.col("_carry")).cast("long"))
-        .drop("_chunk", "_flag", "_inner", "_carry")
+        .drop("_chunk", "_flag", "_inner", "_carry", *[f"_c_{i}" for i in range(len(keys))])
     )

@@ -9,10 +9,11 @@ and the read tables fold everything back together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import dense_keys
+from starloom.operators.windows import running_flag_count
 from starloom.session import new_work_dir, use_utc
 from starloom.sources import read_tables
 
@@ -33,17 +34,22 @@ def transactions(orders: DataFrame, customer: DataFrame) -> DataFrame:
 def albums_1nf(orders: DataFrame, customer: DataFrame, lineitem: DataFrame, part: DataFrame) -> DataFrame:
     """First normal form: one row per (transaction, album position), positions from 0.
 
-    Positions come from a window over each order's own line items, so no
-    list is ever built; lines without a known part are not albums.
+    Positions are counted over each order's own line items, so no list is
+    ever built; lines without a known part are not albums.
     """
     lines = lineitem.select("l_orderkey", *ALBUM_ORDER).join(
         part.select("p_partkey", F.col("p_name").alias("album_name")), F.col("l_partkey") == F.col("p_partkey")
     )
-    # Ascending with NULLs last, as SQL databases order by default.
-    w = Window.partitionBy("l_orderkey").orderBy(*[F.col(c).asc_nulls_last() for c in ALBUM_ORDER])
-    positioned = lines.select(
+    # Position = lines of the order before this one, ascending with NULLs last as
+    # SQL databases order by default. Counted per (order, line number) chunk plus
+    # a carry, so even an order holding a third of all lines is split over tasks.
+    counted = running_flag_count(
+        lines, ["l_orderkey"], ALBUM_ORDER[0], F.lit(True), "_upto",
+        frame="rows", tie_cols=ALBUM_ORDER[1:], chunk_size=1, nulls_last=True,
+    )
+    positioned = counted.select(
         F.col("l_orderkey").alias("transaction_id"),
-        (F.row_number().over(w) - 1).cast("int").alias("position"),
+        (F.col("_upto") - 1).cast("int").alias("position"),
         "album_name",
     )
     return transactions(orders, customer).join(positioned, "transaction_id").select(

@@ -154,3 +154,21 @@ def test_2nf_split_joins_back(spark, tiny_dir):
     one_nf = store.albums_1nf(t["orders"], t["customer"], t["lineitem"], t["part"])
     back = header.join(detail, "transaction_id").select(*one_nf.columns)
     assert back.exceptAll(one_nf).count() == 0 and one_nf.exceptAll(back).count() == 0
+
+
+def test_dense_keys_spread_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(keys, "SLICE", 4)
+    rows = [("hot", 1)] * 11 + [("a", 2), ("b", 3), (None, None)]
+    df = spark.createDataFrame(rows, "s string, v int")
+    got = keys.dense_keys(df, ["s"], "k", buckets=8).collect()
+    assert sorted(r.k for r in got) == list(range(1, len(rows) + 1))
+    again = keys.dense_keys(df.repartition(5), ["s"], "k", buckets=8).collect()
+    assert sorted((r.s or "", r.k) for r in got) == sorted((r.s or "", r.k) for r in again)
+
+
+def test_running_count_nulls_last_and_null_groups(spark):
+    df = spark.createDataFrame(
+        [("g", 1, "x"), ("g", None, "y"), ("g", 2, "z"), (None, 5, "w"), (None, 6, "v")], "g string, n int, tag string"
+    )
+    got = {r.tag: r.c for r in windows.running_flag_count(df, ["g"], "n", F.lit(True), "c", frame="rows", chunk_size=1, nulls_last=True).collect()}
+    assert got == {"x": 1, "z": 2, "y": 3, "w": 1, "v": 2}
