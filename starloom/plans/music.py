@@ -29,6 +29,7 @@ from starloom.operators.loads import (
     summarize_first_last,
     write_version,
 )
+from starloom.operators.topk import top_k_per_group
 from starloom.operators.windows import running_flag_count
 from starloom.session import cut_lineage, new_work_dir, use_utc
 from starloom.sources import read_table, rebalance
@@ -443,6 +444,38 @@ def session_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def top_songs_per_user(events: DataFrame, k: int = 5) -> DataFrame:
+    """Each logged-in user's k most played song texts (ties by song text), with
+    play counts. Plays are counted per (user, song) first; the ranking then
+    runs over those counts in slices, so a user with a vast history is not
+    sorted in one task."""
+    counts = (
+        plays(events)
+        .filter((F.col("userId") != "") & F.col("song").isNotNull())
+        .groupBy(F.col("userId").alias("user_id"), "song")
+        .agg(F.count(F.lit(1)).alias("plays"))
+    )
+    top = top_k_per_group(counts, ["user_id"], [F.col("plays").desc(), F.col("song").asc()], k, ["song"])
+    return top.select("user_id", F.col("rank").cast("int").alias("rank"), "song", "plays")
+
+
+def weekly_retention(events: DataFrame) -> DataFrame:
+    """Per ISO week (Monday, UTC): users active that week, how many of them are
+    active again the following week, and that share. The self-join pairs one
+    row per (user, week) with the same user's next week only."""
+    weeks = (
+        events.filter(F.col("userId") != "")
+        .select(F.col("userId").alias("user_id"), F.date_trunc("week", SF.epoch_ms_to_date("ts").cast("timestamp")).cast("date").alias("week"))
+        .distinct()
+    )
+    nxt = weeks.select("user_id", F.date_sub("week", 7).alias("week"), F.lit(1).alias("_back"))
+    j = weeks.join(nxt, ["user_id", "week"], "left")
+    return j.groupBy("week").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count("_back").alias("retained_users"),
+    ).select("week", "active_users", "retained_users", (F.col("retained_users") / F.col("active_users")).alias("retention"))
+
+
 FILE_DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})-events"
 
 
@@ -818,6 +851,14 @@ def session_summary_query(spark, sf_dir):
     return session_summary(_events(spark, sf_dir))
 
 
+def top_songs_per_user_query(spark, sf_dir):
+    return top_songs_per_user(_events(spark, sf_dir))
+
+
+def weekly_retention_query(spark, sf_dir):
+    return weekly_retention(_events(spark, sf_dir))
+
+
 def late_event_report_query(spark, sf_dir):
     return late_event_report(_events(spark, sf_dir))
 
@@ -1062,6 +1103,24 @@ FROM (SELECT file_name, CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})-even
 GROUP BY file_name
 """
 
+TOP_SONGS_PER_USER_SQL = f"""
+SELECT user_id, CAST(rk AS INTEGER) AS rank, song, plays FROM (
+  SELECT user_id, song, plays, row_number() OVER (PARTITION BY user_id ORDER BY plays DESC, song ASC) AS rk FROM (
+    SELECT userId AS user_id, song, COUNT(*) AS plays FROM {_PLAYS}
+    WHERE userId <> '' AND song IS NOT NULL GROUP BY userId, song))
+WHERE rk <= 5
+"""
+
+WEEKLY_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT userId AS user_id,
+                  CAST(date_trunc('week', DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER)) AS DATE) AS week
+           FROM listen_events WHERE userId <> '')
+SELECT a.week, COUNT(*) AS active_users, COUNT(b.user_id) AS retained_users,
+       COUNT(b.user_id) / COUNT(*) AS retention
+FROM w a LEFT JOIN w b ON b.user_id = a.user_id AND b.week = a.week + INTERVAL 7 DAY
+GROUP BY a.week
+"""
+
 SONG_LAST_WRITE_SQL = """
 SELECT song_id, title, artist_id, year, duration FROM (
   SELECT *, row_number() OVER (PARTITION BY song_id

@@ -29,6 +29,8 @@ ORACLE_CASES = [
     (music.churn_user_features_query, music.USER_CHURN_FEATURES_SQL),
     (music.session_summary_query, music.SESSION_SUMMARY_SQL),
     (music.late_event_report_query, music.LATE_EVENTS_PER_FILE_SQL),
+    (music.top_songs_per_user_query, music.TOP_SONGS_PER_USER_SQL),
+    (music.weekly_retention_query, music.WEEKLY_RETENTION_SQL),
     (music.songs_last_wins_query, music.SONG_LAST_WRITE_SQL),
     (music.artists_insert_ignore_query, music.ARTIST_FIRST_ROW_SQL),
     (music.plays_by_session_item_query, music.PLAY_BY_SESSION_ITEM_SQL),
@@ -44,7 +46,7 @@ def test_matches_expected_sql(spark, sf_dir, query, sql):
     assert_same(query(spark, sf_dir), sql, sf_dir)
 
 
-@pytest.mark.parametrize("query,sql", ORACLE_CASES[:25], ids=[q.__name__ for q, _ in ORACLE_CASES[:25]])
+@pytest.mark.parametrize("query,sql", ORACLE_CASES[:27], ids=[q.__name__ for q, _ in ORACLE_CASES[:27]])
 def test_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), sql, odd_dir)
 

@@ -172,3 +172,19 @@ def test_running_count_nulls_last_and_null_groups(spark):
     )
     got = {r.tag: r.c for r in windows.running_flag_count(df, ["g"], "n", F.lit(True), "c", frame="rows", chunk_size=1, nulls_last=True).collect()}
     assert got == {"x": 1, "z": 2, "y": 3, "w": 1, "v": 2}
+
+
+def test_top_k_per_group_matches_brute_force(spark):
+    from starloom.operators.topk import top_k_per_group
+
+    rows = [("hot", f"s{i:03d}", (i * 37) % 11) for i in range(300)] + [("cold", "a", 1), ("cold", "b", 1), (None, "z", 4)]
+    df = spark.createDataFrame(rows, "g string, s string, n int")
+    got = top_k_per_group(df, ["g"], [F.col("n").desc(), F.col("s").asc()], 4, ["s"], slices=8).collect()
+    want = {}
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:4]
+        want[g] = [(m[1], i + 1) for i, m in enumerate(members)]
+    have = {}
+    for r in got:
+        have.setdefault(r.g, []).append((r.s, r["rank"]))
+    assert {g: sorted(v, key=lambda x: x[1]) for g, v in have.items()} == want
