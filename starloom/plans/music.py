@@ -555,7 +555,7 @@ def songs_last_wins(catalog: DataFrame) -> DataFrame:
 
 def song_surrogate_keys(catalog: DataFrame) -> DataFrame:
     ids = catalog.filter(F.col("song_id").isNotNull()).select("song_id").distinct()
-    return dense_keys(ids, ["song_id"], "song_key").select("song_key", "song_id")
+    return dense_keys(ids, ["song_id"], "song_key", rows_unique=True).select("song_key", "song_id")
 
 
 ARTIST_COLUMNS = ["artist_id", "name", "location", "latitude", "longitude"]
@@ -625,7 +625,8 @@ def lake_star(events: DataFrame, catalog: DataFrame) -> dict[str, DataFrame]:
     deterministic ``songplay_id``.
     """
     matched = songplays_first_match(events, catalog, match="title_artist", keep_unmatched=False)
-    fact = dense_keys(matched, ["session_id", "item_in_session"], "songplay_id").select(
+    # Plays are already one row per (session_id, item_in_session).
+    fact = dense_keys(matched, ["session_id", "item_in_session"], "songplay_id", rows_unique=True).select(
         "songplay_id", *SONGPLAY_COLUMNS, F.year("start_time").alias("year"), F.month("start_time").alias("month")
     )
     time = dim_time(events)

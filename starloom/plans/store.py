@@ -69,7 +69,7 @@ def split_2nf(orders: DataFrame, customer: DataFrame, lineitem: DataFrame, part:
 def cashier_table(orders: DataFrame) -> DataFrame:
     """Third normal form: each distinct cashier with a dense, deterministic id."""
     names = orders.select(F.col("o_orderpriority").alias("cashier_name")).distinct()
-    return dense_keys(names, ["cashier_name"], "employee_id").select("employee_id", "cashier_name")
+    return dense_keys(names, ["cashier_name"], "employee_id", rows_unique=True).select("employee_id", "cashier_name")
 
 
 def split_3nf(orders: DataFrame, customer: DataFrame, out_dir: str) -> tuple[str, str]:

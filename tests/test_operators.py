@@ -188,3 +188,10 @@ def test_top_k_per_group_matches_brute_force(spark):
     for r in got:
         have.setdefault(r.g, []).append((r.s, r["rank"]))
     assert {g: sorted(v, key=lambda x: x[1]) for g, v in have.items()} == want
+
+
+def test_dense_keys_unique_rows_shortcut_agrees(spark):
+    df = spark.createDataFrame([(f"id{i}",) for i in range(50)], "s string")
+    a = {r.s: r.k for r in keys.dense_keys(df, ["s"], "k", buckets=4).collect()}
+    b = {r.s: r.k for r in keys.dense_keys(df, ["s"], "k", buckets=4, rows_unique=True).collect()}
+    assert a == b and sorted(a.values()) == list(range(1, 51))
