@@ -195,3 +195,22 @@ def test_dense_keys_unique_rows_shortcut_agrees(spark):
     a = {r.s: r.k for r in keys.dense_keys(df, ["s"], "k", buckets=4).collect()}
     b = {r.s: r.k for r in keys.dense_keys(df, ["s"], "k", buckets=4, rows_unique=True).collect()}
     assert a == b and sorted(a.values()) == list(range(1, 51))
+
+
+def test_readers_infer_and_spread(spark):
+    from starloom import sources
+
+    base = spark.conf.get("spark.checkpoint.dir") + "/readers_test"
+    # Made-up rows for the test: a quoted comma, a doubled quote and scientific notation.
+    csv = spark.createDataFrame([(1, 'a, "b"', 1.5e12), (2, "c", 2.0)], "id int, txt string, x double")
+    sources.write_csv(csv.coalesce(1), base + "/csv", mode="overwrite")
+    inferred = sources.read_csv(spark, base + "/csv", infer=True)
+    assert dict(inferred.dtypes) == {"id": "int", "txt": "string", "x": "double"}
+    assert sorted(r.txt for r in inferred.collect()) == ['a, "b"', "c"]
+    spark.createDataFrame([('{"a": 1, "b": "x"}',), ('{"a": 2}',)], "value string").coalesce(1).write.mode("overwrite").text(base + "/json")
+    js = sources.read_json_lines(spark, base + "/json")
+    assert dict(js.dtypes) == {"a": "bigint", "b": "string"} and js.count() == 2
+    lines = spark.createDataFrame([(f"line {i}",) for i in range(1000)], "value string")
+    lines.coalesce(1).write.mode("overwrite").option("compression", "gzip").text(base + "/gz")
+    spread = sources.read_text_spread(spark, base + "/gz", min_partitions=4)
+    assert spread.rdd.getNumPartitions() == 4 and spread.count() == 1000
