@@ -81,3 +81,18 @@ def test_answers_do_not_depend_on_partition_count(spark, sf_dir, query):
 
     one, many = run(1), run(13)
     assert sorted(map(tuple, one), key=repr) == sorted(map(tuple, many), key=repr)
+
+
+def test_bucketed_daily_revenue_shuffles_only_the_final_total(spark, sf_dir):
+    from starloom.sources import read_tables
+
+    t = read_tables(spark, sf_dir, ["lineitem", "orders"])
+    names = ssb.colocate_tables(spark, t, spark.conf.get("spark.checkpoint.dir") + "/daily_bucketed")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = ssb.daily_revenue(spark.table(names["lineitem"]), spark.table(names["orders"]))
+        df.write.format("noop").mode("overwrite").save()
+        plan = plan_of(df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" in plan
