@@ -50,23 +50,27 @@ def running_flag_count(
     """
     if frame not in ("range", "rows"):
         raise ValueError("frame must be 'range' or 'rows'")
-    x = df.withColumn("_chunk", F.floor(F.col(order_col) / F.lit(chunk_size))).withColumn(
-        "_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("long")
+    # The group is one struct column and a NULL order value gets a sentinel chunk
+    # at the end it sorts to, so the carry joins back on plain, never-NULL keys
+    # (struct equality matches NULL fields) laid out exactly as the windows
+    # partition the rows: the join adds no shuffle of the rows.
+    sentinel = F.lit(2**63 - 1 if nulls_last and not at_or_after else -(2**63)).cast("long")
+    x = (
+        df.withColumn("_grp", F.struct(*[F.col(c) for c in by]))
+        .withColumn("_chunk", F.coalesce(F.floor(F.col(order_col) / F.lit(chunk_size)).cast("long"), sentinel))
+        .withColumn("_flag", F.when(flag, F.lit(1)).otherwise(F.lit(0)).cast("long"))
     )
-    per_chunk = x.groupBy(*by, "_chunk").agg(F.sum("_flag").alias("_chunk_flags"))
-    if at_or_after:
-        chunk_order = F.col("_chunk").desc()
-    else:
-        chunk_order = F.col("_chunk").asc_nulls_last() if nulls_last else F.col("_chunk").asc()
-    before = Window.partitionBy(*by).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(*by, "_chunk", F.coalesce(F.sum("_chunk_flags").over(before), F.lit(0)).alias("_carry"))
+    per_chunk = x.groupBy("_grp", "_chunk").agg(F.sum("_flag").alias("_chunk_flags"))
+    chunk_order = F.col("_chunk").desc() if at_or_after else F.col("_chunk").asc()
+    before = Window.partitionBy("_grp").orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_chunk.select("_grp", "_chunk", F.coalesce(F.sum("_chunk_flags").over(before), F.lit(0)).alias("_carry"))
 
     def directed(c: str) -> Column:
         if at_or_after:
             return F.col(c).desc()
         return F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc()
 
-    inner_w = Window.partitionBy(*by, "_chunk")
+    inner_w = Window.partitionBy("_grp", "_chunk")
     if frame == "range":
         inner_w = inner_w.orderBy(directed(order_col)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
@@ -74,14 +78,8 @@ def running_flag_count(
             Window.unboundedPreceding, Window.currentRow
         )
     inner = x.withColumn("_inner", F.sum("_flag").over(inner_w))
-    # NULL groups and the NULL chunk are groups too: match them null-safely.
-    keys = [*by, "_chunk"]
-    c = carry.select(*[F.col(k).alias(f"_c_{i}") for i, k in enumerate(keys)], "_carry")
-    cond = F.lit(True)
-    for i, k in enumerate(keys):
-        cond = cond & inner[k].eqNullSafe(c[f"_c_{i}"])
     return (
-        inner.join(c, cond)
+        inner.join(carry, ["_grp", "_chunk"])
         .withColumn(out_col, (F.col("_inner") + F.col("_carry")).cast("long"))
-        .drop("_chunk", "_flag", "_inner", "_carry", *[f"_c_{i}" for i in range(len(keys))])
+        .drop("_grp", "_chunk", "_flag", "_inner", "_carry")
     )
