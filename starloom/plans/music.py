@@ -11,7 +11,6 @@ Time is epoch milliseconds in UTC; ``start_time`` is cut to whole seconds.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +21,7 @@ from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.keys import dense_keys
 from starloom.operators.layout import create_database, write_keyed_table
 from starloom.operators.loads import (
+    append_new_keys,
     expand_first_last,
     insert_ignore,
     last_wins,
@@ -688,7 +688,8 @@ def warehouse_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, b
 
     The fact keeps every play, with song and artist ids from a song equal on
     title, artist and duration (lowest id), and a hex ``songplay_id``. Plays
-    already in the fact are not appended again, so a rerun adds nothing.
+    already in the fact are not appended again, so a rerun adds nothing; the
+    check reads only the fact partitions of the days being loaded.
     Raises if any of the five tables is empty.
     """
     stage_ev, stage_so = warehouse_staging(events, catalog)
@@ -699,14 +700,13 @@ def warehouse_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, b
 
     fact_path = f"{base}/songplays"
     m = songplays_first_match(ev, so, "title_artist_duration")
-    new_fact = m.select(songplay_hash_id().alias("songplay_id"), *SONGPLAY_COLUMNS)
-    try:
-        existing = spark.read.parquet(fact_path).select("songplay_id")
-        new_fact = new_fact.join(existing, "songplay_id", "left_anti")
-    except AnalysisException:  # the fact table does not exist yet
-        pass
-    new_fact.write.mode("append").parquet(fact_path)
-    fact = spark.read.parquet(fact_path)
+    new_fact = m.select(
+        songplay_hash_id().alias("songplay_id"), *SONGPLAY_COLUMNS, SF.epoch_ms_to_date(F.unix_millis("start_time")).alias("start_day")
+    )
+    # The fact is partitioned by play day; a load compares its plays only with
+    # the stored plays of the same days.
+    append_new_keys(spark, new_fact, fact_path, ["songplay_id"], "start_day")
+    fact = spark.read.parquet(fact_path).select("songplay_id", *SONGPLAY_COLUMNS)
 
     dims = {
         "users": dim_users(ev),

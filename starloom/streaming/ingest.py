@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import functions as SF
+from starloom.operators.loads import append_new_keys
 from starloom.plans.music import EVENT_KEY, EVENT_SCHEMA, PLAY_PAGE, lowest_song_per_key
 
 # Where a delivery file sits relative to the log root: log_data/YYYY/MM/<day>-events.json.
@@ -39,31 +39,6 @@ def event_file_stream(
     )
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], day_col: str) -> list:
-    """Append ``rows`` whose keys are not stored yet to the day-partitioned table at ``path``.
-
-    Only the partitions of the days present in ``rows`` are read for the
-    comparison; the list of those days (one value per day in the batch) is
-    the only thing collected. Returns the days touched.
-    """
-    days = [r[0] for r in rows.select(day_col).distinct().collect()]
-    if not days:
-        return days
-    stored = _stored(spark, path)
-    if stored is not None:
-        seen = stored.filter(F.col(day_col).isin(days)).select(*keys)
-        rows = rows.join(seen, keys, "left_anti")
-    rows.write.mode("append").partitionBy(day_col).parquet(path)
-    return days
-
-
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
