@@ -214,3 +214,37 @@ def test_readers_infer_and_spread(spark):
     lines.coalesce(1).write.mode("overwrite").option("compression", "gzip").text(base + "/gz")
     spread = sources.read_text_spread(spark, base + "/gz", min_partitions=4)
     assert spread.rdd.getNumPartitions() == 4 and spread.count() == 1000
+
+
+def test_weekday_conventions(spark):
+    df = spark.createDataFrame([(dt.date(2026, 1, 4),), (dt.date(2026, 1, 5),)], "d date")  # a Sunday and a Monday
+    rows = df.select(*[SF.weekday("d", c).alias(c) for c in (SF.WEEKDAY_SUNDAY_1, SF.WEEKDAY_SUNDAY_0, SF.WEEKDAY_MONDAY_0, SF.WEEKDAY_ISO)]).collect()
+    assert [tuple(r) for r in rows] == [(1, 0, 6, 7), (2, 1, 0, 1)]
+    with pytest.raises(ValueError):
+        SF.weekday("d", "nope")
+
+
+def test_users_latest_level_or_distinct_rows(spark):
+    from starloom.plans import music
+
+    # Made-up plays of one user whose level changes, plus a guest play.
+    cols = "userId string, firstName string, lastName string, gender string, level string, ts long, sessionId long, itemInSession long, page string"
+    events = spark.createDataFrame(
+        [("7", "Ann", "Lee", "F", "free", 1, 1, 0, "NextSong"), ("7", "Ann", "Lee", "F", "paid", 2, 1, 1, "NextSong"),
+         ("", None, None, None, "free", 3, 2, 0, "NextSong")],
+        cols,
+    )
+    latest = music.dim_users(events).collect()
+    assert [(r.user_id, r.level) for r in latest] == [("7", "paid")]
+    every = sorted(r.level for r in music.dim_users(events, distinct_rows=True).collect())
+    assert every == ["free", "paid"]
+
+
+def test_customer_dimension_validity_dates(spark, tiny_dir):
+    from starloom.plans import rental
+    from starloom.sources import read_tables
+
+    t = read_tables(spark, tiny_dir, ["customer", "nation", "region"])
+    day = dt.date(2030, 5, 17)
+    rows = rental.dim_customer(t["customer"], t["nation"], t["region"], day).select("start_date", "end_date").distinct().collect()
+    assert [(r.start_date, r.end_date) for r in rows] == [(day, day)]
