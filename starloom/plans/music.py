@@ -31,7 +31,7 @@ from starloom.operators.loads import (
 )
 from starloom.operators.topk import top_k_per_group
 from starloom.operators.windows import running_flag_count
-from starloom.session import cut_lineage, new_work_dir, use_utc
+from starloom.session import new_work_dir, use_utc
 from starloom.sources import read_table, rebalance
 
 PLAY_PAGE = "NextSong"
@@ -598,18 +598,22 @@ def upsert_users_by_batch(spark: SparkSession, events: DataFrame, batch_col: str
 
     New users are inserted; known users keep their earliest names and take
     the level of their latest play. The per-batch summaries are computed in
-    one distributed pass and checkpointed; each batch then rewrites the
-    (small) users table as a new version. The result equals loading all
-    batches at once, and re-applying a batch changes nothing.
+    one distributed pass and written partitioned by batch, so each step reads
+    only its own batch; each batch then rewrites the (small) users table as a
+    new version. The result equals loading all batches at once, and
+    re-applying a batch changes nothing. The batch list (one value per
+    delivery file) is the only thing collected.
     """
-    summaries = cut_lineage(user_summaries(events, batch_col))
+    summary_path = f"{base}/batch_summaries"
+    user_summaries(events, batch_col).write.partitionBy(batch_col).parquet(summary_path)
+    summaries = spark.read.parquet(summary_path)
     batches = [r[0] for r in summaries.select(batch_col).distinct().orderBy(batch_col).collect()]
     schema = summaries.drop(batch_col).schema
     path = None
     for i, b in enumerate(batches):
         target = spark.createDataFrame([], schema) if path is None else spark.read.parquet(path)
         batch = summaries.filter(F.col(batch_col) == b).drop(batch_col)
-        path = write_version(merge_first_last(target, batch, ["user_id"]), base, i)
+        path = write_version(merge_first_last(target, batch, ["user_id"]), f"{base}/users", i)
     if path is None:
         return spark.createDataFrame([], "user_id string, first_name string, last_name string, gender string, level string")
     return expand_first_last(spark.read.parquet(path), ["user_id"], USER_FIRST, USER_LAST)
