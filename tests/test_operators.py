@@ -248,3 +248,13 @@ def test_customer_dimension_validity_dates(spark, tiny_dir):
     day = dt.date(2030, 5, 17)
     rows = rental.dim_customer(t["customer"], t["nation"], t["region"], day).select("start_date", "end_date").distinct().collect()
     assert [(r.start_date, r.end_date) for r in rows] == [(day, day)]
+
+
+def test_stage_json_by_paths(spark):
+    from starloom.plans.event_files import stage_json
+
+    # Made-up nested documents for the test.
+    raw = spark.createDataFrame([('{"a": {"b": "12"}, "c": "x"}',), ('{"a": {"b": "oops"}}',)], "value string")
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("s", T.StringType())])
+    rows = stage_json(raw, schema, {"n": "$.a.b", "s": "$.c"}).collect()
+    assert [(r.n, r.s, r._bad_n) for r in rows] == [(12, "x", False), (None, None, True)]
