@@ -4,8 +4,8 @@ The four inputs are tab-separated text in which every field is a string and
 ``\\N`` marks a missing value. Numbers that do not parse become NULL rather
 than failing the job. Crew lists are comma lists of person ids; resolving
 them to names never builds an unbounded list: ids are exploded with their
-position, joined to the names, ranked inside their list in slices, and only
-the first five resolved names per list are gathered.
+position, joined to the names, and only the first five resolved names per
+list are kept (chosen slice by slice) and gathered.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starloom import functions as SF
 from starloom.operators import quality
-from starloom.operators.windows import running_flag_count
+from starloom.operators.topk import top_k_per_group
 from starloom.session import new_work_dir, use_utc
 from starloom.sources import null_markers_to_null, read_table, read_tsv_nulls
 
@@ -83,12 +83,10 @@ def resolve_names(crew: DataFrame, names: DataFrame, limit: int = NAMES_PER_LIST
     no known id gives ''; a missing list gives NULL."""
     people = clean(names).select("nconst", "primaryName").filter(F.col("nconst").isNotNull())
     resolved = crew_refs(crew).join(people, "nconst")
-    # Rank of each resolved name in its list, counted in slices of 1,024 list
-    # positions plus a carry, so a list of any length never lands in one task.
-    ranked = running_flag_count(
-        resolved, ["tconst", "role"], "pos", F.lit(True), "_rank", frame="rows", chunk_size=1024
-    )
-    firsts = ranked.filter(F.col("_rank") <= limit)
+    # The first `limit` resolved names of each list: kept per hash slice of the
+    # list positions first, then chosen among those few candidates, so a list
+    # of any length never lands in one task.
+    firsts = top_k_per_group(resolved, ["tconst", "role"], [F.col("pos").asc()], limit, ["pos"])
     # At most `limit` names per (title, role): the gathered lists are bounded.
     lists = firsts.groupBy("tconst", "role").agg(
         F.array_join(
