@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators import quality
-from starloom.operators.joins import broadcast_if_bounded
+from starloom.operators.joins import broadcast_if_bounded, strict_lookup
 from starloom.operators.loads import replace_partitions
 from starloom.session import new_work_dir, use_utc
 from starloom.sources import read_csv, read_table, write_csv
@@ -166,8 +166,7 @@ def trip_station_names(trips: DataFrame, stations: DataFrame, strict: bool = Fal
     def checked(name: str, station_id: str) -> F.Column:
         if not strict:
             return F.col(name)
-        msg = F.concat(F.lit(f"unknown station id in {station_id}: "), F.col(station_id).cast("string"))
-        return F.when(F.col(name).isNull() & F.col(station_id).isNotNull(), F.raise_error(msg)).otherwise(F.col(name))
+        return strict_lookup(F.col(name), F.col(station_id), f"station id in {station_id}")
 
     return j.select("trip_id", checked("from_name", "from_station_id").alias("from_name"), checked("to_name", "to_station_id").alias("to_name"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from starloom import functions as SF
 from starloom.operators import quality
 from starloom.operators.dedup import first_per_key, last_per_key
+from starloom.operators.joins import lowest_per_key
 from starloom.operators.keys import dense_keys
 from starloom.operators.layout import create_database, write_keyed_table
 from starloom.operators.loads import (
@@ -234,8 +235,8 @@ def songplays_all_matches(events: DataFrame, catalog: DataFrame, match: str = "t
 def lowest_song_per_key(catalog: DataFrame, match: str) -> DataFrame:
     """One catalogue song per match key: the lowest song id, with its artist."""
     keys = [sc for _, sc in _MATCH_KEYS[match]]
-    best = songs_once(catalog).groupBy(*keys).agg(F.min(F.struct("song_id", "artist_id")).alias("_m"))
-    return best.select(*keys, F.col("_m.song_id").alias("_song_id"), F.col("_m.artist_id").alias("_song_artist_id"))
+    best = lowest_per_key(songs_once(catalog), keys, "song_id", ["artist_id"])
+    return best.select(*keys, F.col("song_id").alias("_song_id"), F.col("artist_id").alias("_song_artist_id"))
 
 
 def songplays_first_match(
