@@ -184,6 +184,25 @@ def fact_sales(t: dict[str, DataFrame], with_key: bool = True) -> DataFrame:
     return dense_keys(fact, li_cols, "sales_key").select("sales_key", *out)
 
 
+def fact_keys(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
+    """Sales as dimension keys and amount, before any dimension is consulted.
+
+    Querying this together with the dimensions gives the same answers as the
+    written fact: the inner joins with the customer and film dimensions drop
+    sales lacking a customer, nation, region or part, as building the fact
+    does, so a query over an unwritten star does those joins only once.
+    """
+    li = lineitem.select("l_orderkey", "l_partkey", F.col("l_extendedprice").cast(MONEY).alias("sales_amount"))
+    o = orders.select("o_orderkey", "o_custkey", "o_orderdate")
+    return li.join(o, F.col("l_orderkey") == F.col("o_orderkey")).select(
+        SF.date_key("o_orderdate").alias("date_key"),
+        F.col("o_custkey").alias("customer_key"),
+        F.col("l_partkey").alias("movie_key"),
+        F.pmod(F.col("o_custkey"), F.lit(10)).cast("long").alias("store_key"),
+        "sales_amount",
+    )
+
+
 def revenue_star(
     fact: DataFrame, dates: DataFrame, customers: DataFrame, movies: DataFrame
 ) -> DataFrame:
@@ -384,7 +403,7 @@ def revenue_3nf_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 def revenue_star_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
     return revenue_star(
-        fact_sales(t, with_key=False),
+        fact_keys(t["lineitem"], t["orders"]),
         dim_date(None, t["orders"]),
         dim_customer(t["customer"], t["nation"], t["region"], DEFAULT_AS_OF),
         dim_movie(t["part"]),
