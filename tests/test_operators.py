@@ -258,3 +258,18 @@ def test_stage_json_by_paths(spark):
     schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("s", T.StringType())])
     rows = stage_json(raw, schema, {"n": "$.a.b", "s": "$.c"}).collect()
     assert [(r.n, r.s, r._bad_n) for r in rows] == [(12, "x", False), (None, None, True)]
+
+
+def test_point_and_brace_list_parsing(spark):
+    from starloom.plans import cities, reviews
+
+    pts = spark.createDataFrame(
+        [(1, "POINT(138.6 -34.9)"), (2, "POINT(-14 0)"), (3, "POINT(+.5 2.)"), (4, "POINT EMPTY"), (5, None), (6, "POINT(1 2) x")],
+        "id int, coords string",
+    )
+    lon, lat = cities.point_coordinates("coords")
+    got = {r.id: (r.lon, r.lat) for r in pts.select("id", lon.alias("lon"), lat.alias("lat")).collect()}
+    assert got == {1: (138.6, -34.9), 2: (-14.0, 0.0), 3: (0.5, 2.0), 4: (None, None), 5: (None, None), 6: (None, None)}
+    lists = spark.createDataFrame([(1, "{a,b,a}"), (2, "{}"), (3, None), (4, "{x}")], "id int, l string")
+    parsed = {r.id: r.arr for r in lists.select("id", reviews.parse_brace_list("l").alias("arr")).collect()}
+    assert parsed == {1: ["a", "b", "a"], 2: [], 3: None, 4: ["x"]}
