@@ -77,10 +77,9 @@ def crew_refs(crew: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def resolve_names(crew: DataFrame, names: DataFrame, limit: int = NAMES_PER_LIST) -> DataFrame:
-    """Each title's director and writer lists as the first ``limit`` resolved names,
-    in list order, joined by ', '. Unknown ids are skipped; a present list with
-    no known id gives ''; a missing list gives NULL."""
+def _name_lists(crew: DataFrame, names: DataFrame, limit: int = NAMES_PER_LIST) -> DataFrame:
+    """Per title with at least one known id: ``_directors`` and ``_writers`` as the
+    first ``limit`` resolved names joined by ', ' (NULL when none resolved)."""
     people = clean(names).select("nconst", "primaryName").filter(F.col("nconst").isNotNull())
     resolved = crew_refs(crew).join(people, "nconst")
     # The first `limit` resolved names of each list: kept per hash slice of the
@@ -94,22 +93,29 @@ def resolve_names(crew: DataFrame, names: DataFrame, limit: int = NAMES_PER_LIST
             ", ",
         ).alias("names")
     )
-    pivoted = lists.groupBy("tconst").agg(
+    return lists.groupBy("tconst").agg(
         *[F.max(F.when(F.col("role") == role, F.col("names"))).alias(f"_{column}") for role, column in ROLES.items()]
     )
-    c = clean(crew).select(*CREW_COLUMNS)
-    out = c.join(pivoted, "tconst", "left")
-    return out.select(
-        "tconst",
-        *[
-            F.when(F.col(column).isNull(), F.lit(None).cast("string"))
-            .otherwise(F.coalesce(F.col(f"_{column}"), F.lit("")))
-            .alias(column)
-            for column in ROLES.values()
-        ],
+
+
+def _list_text(column: str) -> F.Column:
+    """NULL for a missing list, '' for a list with no known id, else the names."""
+    return (
+        F.when(F.col(column).isNull(), F.lit(None).cast("string"))
+        .otherwise(F.coalesce(F.col(f"_{column}"), F.lit("")))
+        .alias(column)
     )
 
 
+def resolve_names(crew: DataFrame, names: DataFrame, limit: int = NAMES_PER_LIST) -> DataFrame:
+    """Each title's director and writer lists as the first ``limit`` resolved names,
+    in list order, joined by ', '. Unknown ids are skipped; a present list with
+    no known id gives ''; a missing list gives NULL."""
+    c = clean(crew).select(*CREW_COLUMNS)
+    out = c.join(_name_lists(crew, names, limit), "tconst", "left")
+    return out.select("tconst", *[_list_text(column) for column in ROLES.values()])
+
+
 def crew_unknown_ids(crew: DataFrame, names: DataFrame) -> DataFrame:
     """Per role: listed ids, ids with no name row, and titles with any unknown id."""
     people = clean(names).select("nconst").filter(F.col("nconst").isNotNull()).distinct().withColumn("_known", F.lit(True))
@@ -200,9 +206,17 @@ def wide_titles(titles: DataFrame, crew: DataFrame, names: DataFrame, ratings: D
     NULL when a title has no crew row; ratings are NULL when it is unrated.
     """
     t = clean(titles)
-    enriched = crew_enrich(crew)
-    crew_names = resolve_names(crew, names)
-    crew_all = enriched.join(crew_names, "tconst")
+    # One crew row per title with its flags, counts and name lists; the crew
+    # table is joined to the titles once.
+    c = clean(crew).select(*CREW_COLUMNS).join(_name_lists(crew, names), "tconst", "left")
+    crew_all = c.select(
+        "tconst",
+        *[_list_text(column) for column in ROLES.values()],
+        F.col("directors").isNotNull().alias("has_directors"),
+        F.col("writers").isNotNull().alias("has_writers"),
+        SF.list_length("directors").alias("num_directors"),
+        SF.list_length("writers").alias("num_writers"),
+    )
     r = clean(ratings).select("tconst", "averageRating", "numVotes")
     j = t.join(crew_all, "tconst", "left").join(r, "tconst", "left")
     return j.select(
