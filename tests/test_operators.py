@@ -273,3 +273,49 @@ def test_point_and_brace_list_parsing(spark):
     lists = spark.createDataFrame([(1, "{a,b,a}"), (2, "{}"), (3, None), (4, "{x}")], "id int, l string")
     parsed = {r.id: r.arr for r in lists.select("id", reviews.parse_brace_list("l").alias("arr")).collect()}
     assert parsed == {1: ["a", "b", "a"], 2: [], 3: None, 4: ["x"]}
+
+
+def test_work_root_prefers_checkpoint_setting_then_warehouse():
+    from starloom import session
+
+    class Conf:
+        def __init__(self, values):
+            self.values = values
+
+        def get(self, key, default=None):
+            return self.values.get(key, default)
+
+    class Context:
+        def __init__(self):
+            self.set_to = None
+
+        def getCheckpointDir(self):
+            return None
+
+        def setCheckpointDir(self, path):
+            self.set_to = path
+
+    class Session:
+        def __init__(self, values):
+            self.conf = Conf(values)
+            self.sparkContext = Context()
+
+    shared = Session({"spark.checkpoint.dir": "hdfs://nn/shared/ck/"})
+    assert session.work_root(shared) == "hdfs://nn/shared/ck/_starloom" and shared.sparkContext.set_to is None
+    bare = Session({"spark.sql.warehouse.dir": "s3a://bucket/warehouse"})
+    assert session.work_root(bare) == "s3a://bucket/warehouse/_starloom"
+    assert bare.sparkContext.set_to == "s3a://bucket/warehouse/_starloom/checkpoints"
+
+
+def test_partitioned_parquet_round_trip(spark):
+    from starloom import sources
+
+    base = spark.conf.get("spark.checkpoint.dir") + "/partitioned_test"
+    df = spark.createDataFrame([(y, m, f"r{y}{m}{i}") for y in (2025, 2026) for m in (1, 2) for i in range(3)], "year int, month int, v string")
+    sources.write_parquet(df, base, mode="overwrite", partition_by=["year", "month"])
+    back = spark.read.parquet(base)
+    assert back.select("year", "month", "v").exceptAll(df).count() == 0 and back.count() == df.count()
+    import os
+
+    folders = os.listdir(base.replace("file:", ""))
+    assert "year=2025" in folders and "year=2026" in folders
