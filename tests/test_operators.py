@@ -319,3 +319,18 @@ def test_partitioned_parquet_round_trip(spark):
 
     folders = os.listdir(base.replace("file:", ""))
     assert "year=2025" in folders and "year=2026" in folders
+
+
+def test_load_modes_by_position_and_replace(spark):
+    loc = spark.conf.get("spark.checkpoint.dir") + "/load_modes_test"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS loadtest LOCATION '{loc}'")
+    tables.create_table(spark, "loadtest.dim", "k int, name string")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "x int, y string")
+    tables.insert_by_position(first, "loadtest.dim")
+    tables.insert_by_position(first, "loadtest.dim")
+    assert spark.table("loadtest.dim").count() == 4
+    tables.insert_by_position(spark.createDataFrame([(3, "c")], "x int, y string"), "loadtest.dim", overwrite=True)
+    assert [tuple(r) for r in spark.table("loadtest.dim").collect()] == [(3, "c")]
+    tables.replace_table_as(spark.createDataFrame([(9,)], "z int"), "loadtest.other", loc + "/other")
+    tables.replace_table_as(spark.createDataFrame([(7,), (8,)], "z int"), "loadtest.other", loc + "/other")
+    assert sorted(r.z for r in spark.table("loadtest.other").collect()) == [7, 8]
