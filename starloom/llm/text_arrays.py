@@ -84,19 +84,24 @@ def split_words(data: np.ndarray, offsets: np.ndarray, members: np.ndarray) -> t
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, the same wherever the span lies."""
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run ``values[start:end]``, the same wherever the run lies."""
     global _powers
-    if len(_powers[0]) <= len(data):
+    if len(_powers[0]) <= len(values):
         _powers = tuple(
-            np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(data) + 1, step, np.uint64)]), dtype=np.uint64)
+            np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(values) + 1, step, np.uint64)]), dtype=np.uint64)
             for step in (_STEP, _STEP_INVERSE)
         )
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers[0][: len(data)], out=sums[1:])
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers[0][: len(values)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _powers[1][starts])
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, the same wherever the span lies."""
+    return hash_runs(_BYTE_VALUES[data], starts, ends)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All indices of the ranges ``starts[i] .. starts[i] + lengths[i]``, one after the other."""
     lengths = np.asarray(lengths, np.int64)
