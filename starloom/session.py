@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _WORK_SUBDIR = "_starloom"
+_made: set[str] = set()
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -40,7 +41,18 @@ def work_root(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the work root for one run of a job."""
-    return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+def drop_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`new_work_dir` handed out in this session, with all that is in it."""
+    if path not in _made:
+        raise ValueError(f"not a work folder of this session: {path}")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.discard(path)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
