@@ -41,44 +41,50 @@ def distinct_terms(text: Column) -> Column:
 
 
 def band_lexicon(docs: DataFrame, n_docs: int, band: Band, text: str = "text") -> DataFrame:
-    """``(term, subsets)``: the terms in the band, with bit ``level * chains + chain`` set for each subset a term is in.
+    """``(term, code)``: the terms in the band, each with a number that holds its hash above its subsets.
 
-    Each chain starts with a random quarter of the lexicon, and each further
-    level holds a random half of the one before. The empty term is always there
-    and in no subset, so that each document has a term to join on.
+    Bit ``level * chains + chain`` is set for each subset a term is in. Each
+    chain starts with a random quarter of the lexicon, and each further level
+    holds a random half of the one before. The empty term is always there with
+    code 0, in no subset, so that each document has a term to join on.
     """
     frequency = docs.select(F.explode(distinct_terms(F.col(text))).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
     inside = frequency.where((F.col("term") == "") | F.col("df").between(band.lowest * n_docs, band.highest * n_docs))
-    members = F.lit(0).cast("long")
+    number = lambda value: F.lit(value).cast("long")
+    code = F.shiftleft(F.xxhash64("term"), band.chains * band.levels)
     for level in range(band.levels):
         for chain in range(band.chains):
             drawn = F.xxhash64("term", F.lit(chain)).bitwiseAND((4 << level) - 1) == 0
-            members = members.bitwiseOR(F.when(drawn, F.lit(1 << level * band.chains + chain).cast("long")).otherwise(F.lit(0).cast("long")))
-    return inside.select("term", F.when(F.col("term") == "", F.lit(0).cast("long")).otherwise(members).alias("subsets"))
+            code = code.bitwiseOR(F.when(drawn, number(1 << level * band.chains + chain)).otherwise(number(0)))
+    return inside.select("term", F.when(F.col("term") == "", number(0)).otherwise(code).alias("code"))
 
 
 def subset_hashes(rows: DataFrame, terms: str, whole: str, band: Band, parts: str) -> DataFrame:
-    """Add column ``parts``: a hash per lexicon subset of the sorted ``terms``, NULL where it has none of them.
+    """Add column ``parts``: a hash per lexicon subset of the sorted ``terms``, given by their codes, 0 where it has none of them.
 
     Where no subset has any of the terms, the only part is column ``whole``.
     """
-    held, hashes = [terms] * band.chains, []
+    held, hashes, added = [terms] * band.chains, [], []
+    member = lambda bit: lambda code: code.bitwiseAND(F.lit(1 << bit).cast("long")) != 0
     for level in range(band.levels):
         names = [f"_{level}_{chain}" for chain in range(band.chains)]
-        member = lambda bit: lambda t: t["subsets"].bitwiseAND(F.lit(1 << bit).cast("long")) != 0
         rows = rows.withColumns({n: F.filter(held[c], member(level * band.chains + c)) for c, n in enumerate(names)})
-        hashes += [F.nullif(F.hash(n), F.hash(F.array())) for n in names]
+        hashes += [F.hash(n).bitwiseXOR(F.hash(F.array().cast("array<bigint>"))) for n in names]
+        added += names
         held = names
-    alone = F.array(F.col(whole), *[F.lit(None).cast("int")] * (len(hashes) - 1))
-    rows = rows.withColumn(parts, F.array(*hashes)).drop(*[f"_{level}_{chain}" for level in range(band.levels) for chain in range(band.chains)])
-    return rows.withColumn(parts, F.when(F.size(F.array_compact(parts)) > 0, F.col(parts)).otherwise(alone))
+    # Only the widest subsets can hold a term that no other one holds.
+    none = F.size(added[0])
+    for name in added[1 : band.chains]:
+        none = none + F.size(name)
+    alone = F.array(F.col(whole), *[F.lit(0)] * (len(hashes) - 1))
+    return rows.withColumn(parts, F.when(none == 0, alone).otherwise(F.array(*hashes))).drop(*added)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal parts among those that either fingerprint has."""
     pairs = F.arrays_zip(a.alias("a"), b.alias("b"))
-    same = F.size(F.filter(pairs, lambda p: p["a"] == p["b"]))
-    either = F.size(F.filter(pairs, lambda p: p["a"].isNotNull() | p["b"].isNotNull()))
+    same = F.size(F.filter(pairs, lambda p: (p["a"] == p["b"]) & (p["a"] != 0)))
+    either = F.size(F.filter(pairs, lambda p: (p["a"] != 0) | (p["b"] != 0)))
     return same / F.greatest(either, F.lit(1))
 
 
@@ -136,9 +142,11 @@ def edited_fingerprints(docs: DataFrame, band: Band | None = None, key: str = "d
     sided = both.withColumn("_side", F.explode(F.array(F.lit(0), F.lit(1)))).select(
         *document, "_side", distinct_terms(F.when(F.col("_side") == 0, F.col("_text")).otherwise(F.col("_edited"))).alias("_terms")
     )
-    found = sided.select(*document, "_side", F.hash("_terms").alias("_whole"), F.explode("_terms").alias("term")).join(lexicon, "term")
+    # Hashed before the terms become rows; beside the explode it would be worked out again for each of them.
+    hashed = sided.withColumn("_whole", F.hash("_terms"))
+    found = hashed.select(*document, "_side", "_whole", F.explode("_terms").alias("term")).join(lexicon, "term")
     own, edited = F.col("_side") == 0, F.col("_side") == 1
-    listed = lambda side: F.sort_array(F.collect_list(F.when(side, F.struct("term", "subsets"))))
+    listed = lambda side: F.sort_array(F.collect_list(F.when(side, F.col("code"))))
     marked = found.groupBy(*document).agg(
         listed(own).alias("_own"),
         listed(edited).alias("_edited"),
@@ -148,7 +156,7 @@ def edited_fingerprints(docs: DataFrame, band: Band | None = None, key: str = "d
     marked = subset_hashes(marked, "_own", "_own_whole", band, "parts")
     marked = cut_lineage(subset_hashes(marked, "_edited", "_edited_whole", band, "edited").select(*document, "parts", "edited"))
     beside = marked.select(F.col("_key").alias("next__key"), F.col("_hash").alias("next__hash"), F.col("parts").alias("beside"))
-    written = lambda parts: F.array_join(F.col(parts).cast("array<string>"), ",", "")
+    written = lambda parts: F.array_join(F.col(parts).cast("array<string>"), ",")
     return marked.join(beside, ["next__key", "next__hash"]).select(
         F.col("_id").alias(key),
         F.col("n_chars").cast("long").alias("n_chars"),
