@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from starloom.operators import quality
 from starloom.operators.joins import broadcast_if_bounded, strict_lookup
-from starloom.operators.loads import replace_partitions
+from starloom.operators.loads import replace_periods
 from starloom.session import new_work_dir, use_utc
 from starloom.sources import read_csv, read_table, write_csv
 
@@ -66,12 +66,11 @@ def station_traffic(trips: DataFrame) -> DataFrame:
 
 
 def station_daily_balance(trips: DataFrame) -> DataFrame:
-    """Per station and UTC day of the trip start: departures, arrivals and the
-    net inflow (arrivals minus departures), the quantity rebalancing plans
-    around. Both sides are aggregated before they are joined."""
-    day = F.to_date("start_time")
-    dep = trips.groupBy(F.col("from_station_id").alias("station_id"), day.alias("day")).agg(F.count(F.lit(1)).alias("departures"))
-    arr = trips.groupBy(F.col("to_station_id").alias("station_id"), day.alias("day")).agg(F.count(F.lit(1)).alias("arrivals"))
+    """Per station and UTC day: departures, arrivals on the day the trip ended,
+    and the net inflow (arrivals minus departures), the quantity rebalancing
+    plans around. Both sides are aggregated before they are joined."""
+    dep = trips.groupBy(F.col("from_station_id").alias("station_id"), F.to_date("start_time").alias("day")).agg(F.count(F.lit(1)).alias("departures"))
+    arr = trips.groupBy(F.col("to_station_id").alias("station_id"), F.to_date("end_time").alias("day")).agg(F.count(F.lit(1)).alias("arrivals"))
     j = dep.join(arr, ["station_id", "day"], "full")
     return j.select(
         "station_id",
@@ -196,7 +195,7 @@ def load_trip_month(spark: SparkSession, csv_path: str, month: str, table_path:
     """Load one month's trip CSV (header skipped, columns by position) into the
     month-partitioned trips table, replacing that month only."""
     df = spark.read.option("header", "true").option("timestampFormat", CSV_TIMESTAMP_FORMAT).schema(TRIP_SCHEMA).csv(csv_path)
-    replace_partitions(df.withColumn("load_month", F.to_date(F.lit(month))), table_path, ["load_month"])
+    replace_periods(df.withColumn("load_month", F.to_date(F.lit(month))), table_path, "load_month", [month])
 
 
 def bike_monthly_job(
@@ -280,7 +279,7 @@ FROM names n JOIN dep d ON d.station_id = n.station_id JOIN arr a ON a.station_i
 STATION_DAILY_BALANCE_SQL = """
 WITH dep AS (SELECT from_station_id AS station_id, CAST(timezone('UTC', start_time) AS DATE) AS day, COUNT(*) AS departures
              FROM bike_trips GROUP BY 1, 2),
-     arr AS (SELECT to_station_id AS station_id, CAST(timezone('UTC', start_time) AS DATE) AS day, COUNT(*) AS arrivals
+     arr AS (SELECT to_station_id AS station_id, CAST(timezone('UTC', end_time) AS DATE) AS day, COUNT(*) AS arrivals
              FROM bike_trips GROUP BY 1, 2)
 SELECT coalesce(d.station_id, a.station_id) AS station_id, coalesce(d.day, a.day) AS day,
        coalesce(departures, 0) AS departures, coalesce(arrivals, 0) AS arrivals,

@@ -11,7 +11,7 @@ Time is epoch milliseconds in UTC; ``start_time`` is cut to whole seconds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -462,8 +462,9 @@ def top_songs_per_user(events: DataFrame, k: int = 5) -> DataFrame:
 
 def weekly_retention(events: DataFrame) -> DataFrame:
     """Per ISO week (Monday, UTC): users active that week, how many of them are
-    active again the following week, and that share. The self-join pairs one
-    row per (user, week) with the same user's next week only."""
+    active again the following week, and that share, NULL for the last week,
+    which no later one can tell about. The self-join pairs one row per (user,
+    week) with the same user's next week only."""
     weeks = (
         events.filter(F.col("userId") != "")
         .select(F.col("userId").alias("user_id"), F.date_trunc("week", SF.epoch_ms_to_date("ts").cast("timestamp")).cast("date").alias("week"))
@@ -474,7 +475,13 @@ def weekly_retention(events: DataFrame) -> DataFrame:
     return j.groupBy("week").agg(
         F.count(F.lit(1)).alias("active_users"),
         F.count("_back").alias("retained_users"),
-    ).select("week", "active_users", "retained_users", (F.col("retained_users") / F.col("active_users")).alias("retention"))
+    ).select(
+        "week",
+        "active_users",
+        "retained_users",
+        # One row per week is left, so looking at all of them together is cheap.
+        F.when(F.lead("week").over(Window.orderBy("week")).isNotNull(), F.col("retained_users") / F.col("active_users")).alias("retention"),
+    )
 
 
 FILE_DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})-events"
@@ -483,8 +490,9 @@ FILE_DAY_PATTERN = r"(\d{4}-\d{2}-\d{2})-events"
 def late_event_report(events: DataFrame) -> DataFrame:
     """Per delivery file: rows, rows whose UTC event day is before the file's day,
     and the largest delay in days (0 when none is late). Sizes how late data
-    can arrive, which bounds how long an incremental load must look back."""
-    file_day = F.to_date(F.regexp_extract("file_name", FILE_DAY_PATTERN, 1))
+    can arrive, which bounds how long an incremental load must look back. A file
+    without a day in its name has no late rows."""
+    file_day = F.regexp_extract("file_name", FILE_DAY_PATTERN, 1).try_cast("date")
     late_days = F.datediff(file_day, SF.epoch_ms_to_date("ts"))
     return events.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -1104,7 +1112,7 @@ LATE_EVENTS_PER_FILE_SQL = r"""
 SELECT file_name, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE file_day - event_day > 0) AS late_rows,
        CAST(greatest(coalesce(max(file_day - event_day), 0), 0) AS INTEGER) AS max_days_late
-FROM (SELECT file_name, CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})-events', 1) AS DATE) AS file_day,
+FROM (SELECT file_name, TRY_CAST(regexp_extract(file_name, '(\d{4}-\d{2}-\d{2})-events', 1) AS DATE) AS file_day,
              DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS event_day FROM listen_events)
 GROUP BY file_name
 """
@@ -1122,7 +1130,7 @@ WITH w AS (SELECT DISTINCT userId AS user_id,
                   CAST(date_trunc('week', DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER)) AS DATE) AS week
            FROM listen_events WHERE userId <> '')
 SELECT a.week, COUNT(*) AS active_users, COUNT(b.user_id) AS retained_users,
-       COUNT(b.user_id) / COUNT(*) AS retention
+       CASE WHEN a.week < (SELECT max(week) FROM w) THEN COUNT(b.user_id) / COUNT(*) END AS retention
 FROM w a LEFT JOIN w b ON b.user_id = a.user_id AND b.week = a.week + INTERVAL 7 DAY
 GROUP BY a.week
 """

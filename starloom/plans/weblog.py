@@ -38,16 +38,18 @@ def parse_access_log(lines: DataFrame, value_col: str = "value") -> DataFrame:
     The pattern runs once per line: a replace rewrites a matching line as its
     nine groups joined by a control character, and a split takes them apart.
     A line that does not match comes back unchanged and splits into one piece.
+    Only a line that holds the control character itself is matched per group.
     """
     v = F.coalesce(F.col(value_col), F.lit(""))
     joined = F.regexp_replace(v, ACCESS_LOG_PATTERN, _SEP.join(f"${i}" for i in range(1, _GROUPS + 1)))
-    x = lines.select(F.split(joined, _SEP).alias("_g"), v.contains(_SEP).alias("_has_sep"))
+    each = F.when(v.rlike(ACCESS_LOG_PATTERN), F.array(*[F.regexp_extract(v, ACCESS_LOG_PATTERN, i) for i in range(1, _GROUPS + 1)]))
+    x = lines.select(F.when(v.contains(_SEP), each).otherwise(F.split(joined, _SEP)).alias("_g"))
 
     def g(i: int) -> F.Column:
         return F.get(F.col("_g"), i - 1)
 
     x = x.select(
-        ((F.size("_g") == _GROUPS) & ~F.col("_has_sep")).alias("_m"),
+        F.coalesce(F.size("_g") == _GROUPS, F.lit(False)).alias("_m"),
         g(1).alias("_host"), g(2).alias("_ident"), g(3).alias("_user"),
         SF.parse_timestamp(g(4), ACCESS_LOG_TIME_FORMAT).alias("_time"),
         g(5).alias("_method"), g(6).alias("_endpoint"), g(7).alias("_protocol"),

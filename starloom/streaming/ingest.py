@@ -24,14 +24,22 @@ from starloom.plans.music import EVENT_KEY, EVENT_SCHEMA, PLAY_PAGE, lowest_song
 
 # Where a delivery file sits relative to the log root: log_data/YYYY/MM/<day>-events.json.
 FILE_NAME_PATTERN = r"(log_data/.+)$"
+# Copied files keep their modification times, so a new file can look years old.
+MAX_FILE_AGE = "36500d"
 
 
 def event_file_stream(
-    spark: SparkSession, source_dir: str, files_per_trigger: int | None = None, schema: T.StructType = EVENT_SCHEMA
+    spark: SparkSession,
+    source_dir: str,
+    files_per_trigger: int | None = None,
+    schema: T.StructType = EVENT_SCHEMA,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> DataFrame:
     """Stream the JSON-lines event files under ``source_dir`` with a declared schema,
-    adding the delivery file's name relative to the log root."""
+    adding the delivery file's name relative to the log root. Files that are more
+    than ``max_file_age`` older than the newest one read are skipped."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
+    reader = reader.option("maxFileAge", max_file_age)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.json(source_dir).withColumn(
