@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
-def bucket_count(spark: SparkSession) -> int:
+def bucket_count(spark: SparkSession, per_partition: int = 4) -> int:
     """Buckets for one shuffle: a few per shuffle partition, so that they even out."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return per_partition * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def scatter(keys: np.ndarray, n_buckets: int, names: list[str], arrays: list[np.ndarray]) -> Iterator[pa.RecordBatch]:

@@ -171,7 +171,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     likely as any other.
     """
     spark = docs.sparkSession
-    buckets = bucket_count(spark)
+    buckets = bucket_count(spark, 1)  # every block may ask every bucket
     texts = docs.select(F.col(key).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), held_out(F.col(key)).alias("held_out"))
     model, train_tokens, distinct = _train(texts, buckets)
     trie = spark.sparkContext.broadcast(model)
