@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _WORK_SUBDIR = "_starloom"
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made: set[str] = set()
 
 
@@ -59,6 +60,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
 
     Reliable checkpoints survive the loss of an executor, unlike local ones.
+    Nothing reads the shuffles that led to ``df`` again, so Spark is told to
+    delete their files at once; a job of many rounds would otherwise hold the
+    shuffles of all of them until the driver's memory is next collected.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    work_root(spark)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint(eager=True)  # the setting holds for frames made under it
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
