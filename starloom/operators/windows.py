@@ -3,8 +3,8 @@
 A plain ``sum(flag) OVER (PARTITION BY user ORDER BY ts)`` sorts each user's
 whole history in one task; one user holding a third of all events would make
 that task a third of the job. Here each group's timeline is cut into chunks
-(one day of epoch milliseconds by default; pass ``HOUR_MS`` or less when a
-single group can fill a day). The count is the sum of two parts:
+(ten minutes of epoch milliseconds by default, so even a group with a third of
+all events is spread over many tasks). The count is the sum of two parts:
 
 * the flags of earlier chunks (later chunks, when counting from the end),
   from a window over one row per (group, chunk), which is small;
@@ -22,8 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MS = 86_400_000
-HOUR_MS = 3_600_000
+TEN_MINUTES_MS = 600_000
 
 
 def running_flag_count(
@@ -36,7 +35,7 @@ def running_flag_count(
     at_or_after: bool = False,
     frame: str = "range",
     tie_cols: Sequence[str] = (),
-    chunk_size: int = DAY_MS,
+    chunk_size: int = TEN_MINUTES_MS,
     nulls_last: bool = False,
 ) -> DataFrame:
     """Add ``out_col``: the number of flagged rows of the same group at or before

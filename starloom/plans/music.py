@@ -20,7 +20,7 @@ from starloom.operators import quality
 from starloom.operators.dedup import first_per_key, last_per_key
 from starloom.operators.joins import lowest_per_key
 from starloom.operators.keys import dense_keys
-from starloom.operators.layout import create_database, write_keyed_table
+from starloom.operators.layout import KEY_HASH, create_database, write_keyed_table
 from starloom.operators.loads import (
     append_new_keys,
     expand_first_last,
@@ -883,7 +883,7 @@ def churn_user_features_query(spark, sf_dir):
 
 def _keyed_query(spark, sf_dir, name):
     table = build_keyed_table(spark, _events(spark, sf_dir), name, new_work_dir(spark, name))
-    return spark.table(table)
+    return spark.table(table).drop(KEY_HASH)
 
 
 def plays_by_session_item_query(spark, sf_dir):

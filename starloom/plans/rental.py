@@ -45,12 +45,12 @@ def sales(t: dict[str, DataFrame]) -> DataFrame:
     nation = t["nation"].select("n_nationkey", "n_name", "n_regionkey")
     region = t["region"].select("r_regionkey", "r_name")
     part = t["part"].select("p_partkey", "p_name", "p_type")
+    # Filters on films reach the line items, and those on places the orders, before the two large sides meet.
+    places = cust.join(nation, F.col("c_nationkey") == F.col("n_nationkey")).join(region, F.col("n_regionkey") == F.col("r_regionkey"))
+    sold = li.join(part, F.col("l_partkey") == F.col("p_partkey"))
+    bought = orders.join(places, F.col("o_custkey") == F.col("c_custkey"))
     return (
-        li.join(orders, li.l_orderkey == orders.o_orderkey)
-        .join(cust, F.col("o_custkey") == F.col("c_custkey"))
-        .join(nation, F.col("c_nationkey") == F.col("n_nationkey"))
-        .join(region, F.col("n_regionkey") == F.col("r_regionkey"))
-        .join(part, F.col("l_partkey") == F.col("p_partkey"))
+        sold.join(bought, F.col("l_orderkey") == F.col("o_orderkey"))
         .select(
             "amount",
             F.col("p_name").alias("title"),
@@ -287,9 +287,9 @@ def olap_cube(s: DataFrame) -> DataFrame:
 def union_all_levels(s: DataFrame) -> DataFrame:
     """The cube's four aggregates computed separately and stacked, month as text.
 
-    Kept for comparison: it scans and shuffles the sales four times where
-    ``olap_cube`` does it once.
+    All four add up the (month, country) totals, whose shuffle Spark reuses.
     """
+    s = _finest(s)
     m = F.col("month").cast("string").alias("month")
     parts = [
         s.agg(_money_total().alias("revenue")),

@@ -96,3 +96,42 @@ def test_bucketed_daily_revenue_shuffles_only_the_final_total(spark, sf_dir):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" in plan
+
+
+def test_lookup_on_two_key_columns_reads_one_bucket(spark, capsys):
+    from starloom.operators.layout import create_database, lookup, write_keyed_table
+
+    rows = spark.createDataFrame([(str(u), s, u * s) for u in range(20) for s in range(5)], "u string, s long, v long")
+    db = create_database(spark, spark.conf.get("spark.checkpoint.dir") + "/two_column_key")
+    table = write_keyed_table(rows, f"{db}.rows", ["u", "s"], ["v"], buckets=8)
+    found = lookup(spark, table, {"u": "7", "s": 3})
+    assert [tuple(r) for r in found.collect()] == [("7", 3, 21)]
+    # Scans keep to buckets only where that saves a shuffle, unless told to; the plan names the count then.
+    spark.conf.set("spark.sql.sources.bucketing.autoBucketedScan.enabled", "false")
+    try:
+        lookup(spark, table, {"u": "7", "s": 3}).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
+    assert "SelectedBucketsCount: 1 out of 8" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("query, below", [(rental.olap_slice_query, ["p_type"]), (ssb.brand_revenue_query, ["p_type", "r_name"])], ids=lambda x: getattr(x, "__name__", ""))
+def test_dimension_filters_sit_below_the_join_of_lines_and_orders(spark, sf_dir, query, below):
+    lines = query(spark, sf_dir)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    top = next(i for i, line in enumerate(lines) if "Join Inner, (l_orderkey" in line)
+    orders = next(i for i, line in enumerate(lines) if "Relation" in line and "o_orderdate" in line)
+    assert top == min((i for i, line in enumerate(lines) if "Join Inner" in line), key=lambda i: depth(lines[i]))
+    for column in below:
+        assert any("Filter" in line and f"({column}" in line for line in lines[top:orders])
+
+
+def test_busy_day_of_one_user_is_counted_in_many_chunks(spark):
+    from pyspark.sql import functions as F
+
+    from starloom.operators.windows import TEN_MINUTES_MS, running_flag_count
+
+    day = spark.range(0, 86_400_000, 60_000).select(F.lit("busy").alias("u"), F.col("id").alias("ts"))
+    got = running_flag_count(day, ["u"], "ts", F.col("ts") % 120_000 == 0, "n").collect()
+    assert all(r.n == r.ts // 120_000 + 1 for r in got) and len(got) == 1440
+    assert 86_400_000 // TEN_MINUTES_MS == 144
