@@ -4,30 +4,30 @@ The byte model is a trie of contexts of up to four bytes with the counts of
 the bytes that followed them. A byte that never followed the longest known
 context costs an escape to the next shorter one, where the bytes already ruled
 out no longer take part. Each first sight of a byte gives half a count to the
-escape. With a fixed trie, what escapes and exclusions cost
-depends on the context alone, so it is worked out once and a text is scored by
-table lookups.
-
-Word counts grow with the corpus and are never sent whole to anyone: each block
-of documents asks for the counts of its own words, and the parts of the
-vocabulary answer.
+escape. With a fixed trie, the chance of a byte depends only on itself and the
+four bytes before it, so it is worked out once for each such sequence.
+
+Word and sequence counts grow with the corpus and are never sent whole to
+anyone: each block of documents asks about its own words and sequences, and the
+parts of the vocabulary and of the trie answer. A part of the trie holds all
+sequences whose contexts end in the same two bytes, so every context of two
+bytes or more is whole in one part. Shorter contexts have at most 65,536 counts,
+which every part gets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.buckets import bucket_count, gather, scatter
-from starloom.llm.text_arrays import LOWER, NOT_SPACE, KeyTable, hash_spans, split_words, text_chunks
+from starloom.llm.text_arrays import LOWER, NOT_SPACE, KeyTable, hash_spans, mix, split_words, text_chunks
+from starloom.session import cut_lineage
 
 ORDER = 4
-#: The trie keeps byte sequences that make up at least this share of all bytes, so at most its inverse per length.
-LEAST_SHARE = 2.0**-20
 END = np.uint64(0xE0D)  # stands for the end of a text among the word hashes
 _END_BYTE = 0  # ends each text, and comes before its first byte
 
@@ -53,16 +53,20 @@ def _sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class ByteTrie:
-    """Escape costs, exclusions and log probabilities of a fixed context trie."""
+    """Escape costs, exclusions and log probabilities of a fixed context trie.
+
+    With ``pairs``, the counts of every two bytes in a row, ``sequences`` may be
+    a part of all, as long as it is whole for each two bytes that end a context.
+    """
 
-    def __init__(self, sequences: np.ndarray, counts: np.ndarray):
-        total = counts.sum()
+    def __init__(self, sequences: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray] | None = None):
         keys, values = [], []
         self.context_keys, self.stay, self.escape, self.parent_total, self.parent_escape = [], [], [], [], []
         seen = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # the contexts' bytes one order above, for exclusion
         for order in range(ORDER, -1, -1):
+            if order == 1 and pairs:
+                sequences, counts = pairs
             tail, count = _sum_by_key(sequences & np.uint64((1 << 8 * (order + 1)) - 1), counts)
-            tail, count = tail[count >= LEAST_SHARE * total], count[count >= LEAST_SHARE * total]
             context, number = np.unique(tail >> np.uint64(8), return_inverse=True)
             n, kinds = np.bincount(number, count, len(context)), np.bincount(number, minlength=len(context))
             # What the bytes of a context one byte longer take away from this one.
@@ -127,36 +131,10 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hash_spans(data, starts, ends), words[1:], END), words + np.arange(len(words))
 
 
-def _train(texts: DataFrame, buckets: int) -> tuple[ByteTrie | None, int, int]:
-    """The byte trie, the number of tokens and of distinct tokens of the training texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))] * 2
-        for batch in batches:
-            found: list[list] = [[sums[0]], [sums[1]]]
-            for _, _, data, offsets in text_chunks(batch.column("text")):
-                data = LOWER[data]
-                for kind, keys in enumerate((_sequences(data, offsets), _words(data, offsets)[0])):
-                    found[kind].append(np.unique(keys, return_counts=True))
-            sums = [_sum_by_key(*(np.concatenate(x) for x in zip(*f, strict=True))) for f in found]
-        for kind, (keys, counts) in enumerate(sums):
-            yield from scatter(keys, buckets, ["keys", "counts", "kinds"], [keys, counts, np.full(len(keys), kind, np.uint8)])
-
-    def total(table: pa.Table) -> pa.Table:
-        keys, counts, kinds = (gather(table[c], t) for c, t in (("keys", np.uint64), ("counts", np.int64), ("kinds", np.uint8)))
-        bytes_, times = _sum_by_key(keys[kinds == 0], counts[kinds == 0])
-        much = times >= LEAST_SHARE * n_bytes
-        words, tokens = _sum_by_key(keys[kinds == 1], counts[kinds == 1])
-        return pa.table({"keys": [bytes_[much].tobytes()], "counts": [times[much].tobytes()], "tokens": [int(tokens.sum())], "distinct": [len(words)]})
-
-    training = texts.where(~F.col("held_out")).select("text")
-    n_bytes = training.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    counted = training.mapInArrow(count, "bucket int, keys binary, counts binary, kinds binary")
-    # Each row holds the sequences above their share of one bucket: 1 / LEAST_SHARE of them in all.
-    rows = counted.groupBy("bucket").applyInArrow(total, "keys binary, counts binary, tokens long, distinct long").collect()
-    sequences = np.frombuffer(b"".join(r["keys"] for r in rows), np.uint64)
-    counts = np.frombuffer(b"".join(r["counts"] for r in rows), np.int64)
-    return (ByteTrie(sequences, counts) if len(counts) else None), sum(r["tokens"] for r in rows), sum(r["distinct"] for r in rows)
+def _spread(sequences: np.ndarray) -> np.ndarray:
+    """Distinct keys for distinct sequences, spread over a table."""
+    keys = sequences * np.uint64(0x9E3779B97F4A7C15)
+    return keys ^ (keys >> np.uint64(32))
 
 
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -173,53 +151,67 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     spark = docs.sparkSession
     buckets = bucket_count(spark, 1)  # every block may ask every bucket
     texts = docs.select(F.col(key).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), held_out(F.col(key)).alias("held_out"))
-    model, train_tokens, distinct = _train(texts, buckets)
-    trie = spark.sparkContext.broadcast(model)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("_id", "text"), F.lit(buckets)).cast("int"))
 
-    def block_words(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The distinct words of a block by bucket, how often they occur in training texts, and the buckets' bounds."""
+    def ask(table: pa.Table) -> pa.Table:
+        """The distinct words and byte sequences of a block, and how often they occur in its training texts."""
         training = table["held_out"].to_numpy() == 0
-        found = []
+        found: tuple[list, list] = [], []
         for first, _, data, offsets in text_chunks(table["text"]):
-            words, begins = _words(LOWER[data], offsets)
-            found.append(_sum_by_key(words, np.repeat(training[first : first + len(begins) - 1], np.diff(begins)).astype(np.int64)))
-        words, times = _sum_by_key(*(np.concatenate(x) for x in zip(*found, strict=True)))
-        bucket = (words % np.uint64(buckets)).astype(np.int32)
-        order = np.argsort(bucket, kind="stable")
-        return words[order], times[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+            data, counts = LOWER[data], training[first : first + len(offsets) - 1]
+            words, begins = _words(data, offsets)
+            found[0].append(_sum_by_key(words, np.repeat(counts, np.diff(begins)).astype(np.int64)))
+            marked = _sequences(data, offsets) << np.uint64(1) | np.repeat(counts, np.diff(offsets) + 1)
+            marked, times = np.unique(marked, return_counts=True)
+            found[1].append(_sum_by_key(marked >> np.uint64(1), times * (marked & np.uint64(1)).astype(np.int64)))
+        parts = []
+        for of_bytes, pieces in enumerate(found):
+            keys, times = _sum_by_key(*(np.concatenate(x) for x in zip(*pieces, strict=True)))
+            together = mix(keys >> np.uint64(8) & np.uint64(0xFFFF)) if of_bytes else keys
+            for part in scatter(together, buckets, ["keys", "times"], [keys, times]):
+                same = {"block": pa.array([table["block"][0].as_py()] * len(part), pa.int32()), "of_bytes": [bool(of_bytes)] * len(part)}
+                parts.append(pa.table({"bucket": part["bucket"], **same, "keys": part["keys"], "times": part["times"]}))
+        return pa.concat_tables(parts)
 
-    def ask(table: pa.Table) -> pa.Table:
-        words, times, bounds = block_words(table)
-        cut = [(int(b), int(bounds[b]), int(bounds[b + 1])) for b in np.flatnonzero(np.diff(bounds))]
-        return pa.table(
-            {
-                "bucket": pa.array([b for b, _, _ in cut], pa.int32()),
-                "block": pa.array([table["block"][0].as_py()] * len(cut), pa.int32()),
-                "words": pa.array([words[x:y].tobytes() for _, x, y in cut], pa.binary()),
-                "times": pa.array([times[x:y].astype(np.int32).tobytes() for _, x, y in cut], pa.binary()),
-            }
-        )
+    def total(table: pa.Table) -> pa.Table:
+        """Counts of two bytes in a row, or with a NULL pair those of all words and of distinct ones."""
+        keys, times = _sum_by_key(gather(table["keys"], np.uint64), gather(table["times"], np.int64))
+        keys, times = keys[times > 0], times[times > 0]
+        if not table["of_bytes"][0].as_py():
+            return pa.table({"pair": pa.array([None], pa.int32()), "times": [int(times.sum())], "distinct": [len(keys)]})
+        keys, times = _sum_by_key(keys & np.uint64(0xFFFF), times)
+        return pa.table({"pair": keys.astype(np.int32), "times": times, "distinct": np.zeros(len(keys), np.int64)})
+
+    asked = cut_lineage(blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, of_bytes boolean, keys binary, times binary"))
+    asked_parts = asked.groupBy("bucket", "of_bytes")
+    sums = asked_parts.applyInArrow(total, "pair int, times long, distinct long").groupBy("pair").agg(F.sum("times").alias("times"), F.sum("distinct").alias("distinct")).collect()
+    train_tokens, distinct = (sum(r[c] for r in sums if r["pair"] is None) for c in ("times", "distinct"))
+    followed = [(r["pair"], r["times"]) for r in sums if r["pair"] is not None]
+    pairs = spark.sparkContext.broadcast((np.array([p for p, _ in followed], np.uint64), np.array([n for _, n in followed], np.int64)))
 
     def answer(table: pa.Table) -> pa.Table:
-        words, times = gather(table["words"], np.uint64), gather(table["times"], np.int32).astype(np.int64)
-        known, count = _sum_by_key(words, times)
-        count = count[np.searchsorted(known, words)]
-        end = np.cumsum([len(w) // 8 for w in table["words"].to_pylist()])
-        parts = [c.tobytes() for c in np.split(count, end[:-1])]
-        return pa.table({"block": table["block"], "bucket": table["bucket"], "counts": pa.array(parts, pa.binary())})
+        """The training counts of the words asked for, or the log probabilities of the sequences."""
+        keys = gather(table["keys"], np.uint64)
+        known, values = _sum_by_key(keys, gather(table["times"], np.int64))
+        if table["of_bytes"][0].as_py():
+            seen = values > 0
+            values = ByteTrie(known[seen], values[seen], pairs.value).log10(known) if len(pairs.value[0]) else np.full(len(known), -np.log10(256))
+        values = values[np.searchsorted(known, keys)]
+        end = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
+        cut = [v.tobytes() for v in np.split(values, end[:-1])]
+        return pa.table({"block": table["block"], "of_bytes": table["of_bytes"], "keys": table["keys"], "values": pa.array(cut, pa.binary())})
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        words, _, _ = block_words(table)
-        count = gather(answers.sort_by("bucket")["counts"], np.int64)
-        order = np.argsort(words)
-        words, count = words[order], count[order]
+        of_words, of_bytes = answers.filter(pc.invert(answers["of_bytes"])), answers.filter(answers["of_bytes"])
+        words, count = _sum_by_key(gather(of_words["keys"], np.uint64), gather(of_words["values"], np.int64))
+        sequences, chance = KeyTable(), gather(of_bytes["values"], np.float64)
+        sequences.add(_spread(gather(of_bytes["keys"], np.uint64)))
         parts = []
         for first, end, data, offsets in text_chunks(table["text"]):
             data = LOWER[data]
             tokens, begins = _words(data, offsets)
             times = count[np.searchsorted(words, tokens)]
-            chances = np.full(len(data) + len(offsets) - 1, -np.log10(256)) if trie.value is None else trie.value.log10(_sequences(data, offsets))
+            chances = chance[sequences.find(_spread(_sequences(data, offsets)))]
             heads = offsets[:-1] + np.arange(len(offsets) - 1)
             parts.append(
                 pa.table(
@@ -235,10 +227,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             )
         return pa.concat_tables(parts)
 
-    answers = (
-        blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, words binary, times binary")
-        .groupBy("bucket").applyInArrow(answer, "block int, bucket int, counts binary")
-    )
+    answers = asked_parts.applyInArrow(answer, "block int, of_bytes boolean, keys binary, values binary")
     kind = texts.schema["_id"].dataType.simpleString()
     scored = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score, f"_id {kind}, held_out boolean, n_tokens long, n_known long, log_counts double, score double"

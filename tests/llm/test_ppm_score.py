@@ -13,11 +13,11 @@ from starloom.llm.ppm_score import ORDER, ByteTrie, _sequences, score_texts, tex
 def plain_ppm(training, text):
     """Byte by byte with sets of excluded bytes, as the method is usually told."""
     follow = defaultdict(Counter)
-    for t in training:
+    for t, times in Counter(training).items():
         t = b"\0" * ORDER + t + b"\0"
         for k in range(ORDER, len(t)):
             for n in range(ORDER + 1):
-                follow[t[k - n : k]][t[k]] += 1
+                follow[t[k - n : k]][t[k]] += times
     total, text = 0.0, b"\0" * ORDER + text + b"\0"
     for k in range(ORDER, len(text)):
         excluded = set()
@@ -81,6 +81,17 @@ def test_odd_rows(spark):
     assert score_texts(docs.limit(0)).count() == 0
 
 
+def test_rare_sequences_count_in_a_large_corpus(spark):
+    random.seed(3)
+    rare = ["".join(random.choices("abcdefgh ", k=40)) for _ in range(60)]
+    rows = [*enumerate(rare), *((k, "the same common line " * 5) for k in range(100, 30000))]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 110").collect()
+    training = [t.encode() for k, t in rows if zlib.crc32(str(k).encode()) % 7 != 2]
+    assert len({r.held_out for r in got}) == 2
+    for r in got:
+        assert r.score == pytest.approx(plain_ppm(training, dict(rows)[r.doc_id].encode()))
+
+
 def test_held_out_documents_take_under_three_bits_a_byte(spark, sf_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()]
     got = text_scores_query(spark, sf_dir).collect()
