@@ -92,6 +92,17 @@ def test_rare_sequences_count_in_a_large_corpus(spark):
         assert r.score == pytest.approx(plain_ppm(training, dict(rows)[r.doc_id].encode()))
 
 
+def test_bytes_spread_over_rare_contexts_keep_their_counts(spark):
+    random.seed(5)
+    spread = ["".join(random.choices("abcdefghijklm", k=4)) + "q" + random.choice("uvw") for _ in range(400)]
+    rows = [*enumerate(spread), *((k, "the same common line " * 5) for k in range(1000, 30000))]
+    asked = next(k for k in range(400, 1000) if zlib.crc32(str(k).encode()) % 7 == 2)
+    rows.append((asked, "nnnnq line qv"))
+    training = [t.encode() for k, t in rows if zlib.crc32(str(k).encode()) % 7 != 2]
+    got = score_texts(spark.createDataFrame(rows, "doc_id long, text string")).where(f"doc_id = {asked}").first()
+    assert got.held_out and got.score == pytest.approx(plain_ppm(training, b"nnnnq line qv"))
+
+
 def test_held_out_documents_take_under_three_bits_a_byte(spark, sf_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()]
     got = text_scores_query(spark, sf_dir).collect()
