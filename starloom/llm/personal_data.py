@@ -65,7 +65,7 @@ def fixed_forms(text: str) -> list[tuple[str, int, int]]:
         found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
         for kind, form, least, most in (("card", _CARD, 14, 19), ("phone", _PHONE, 10, 15)):
             for m in form.finditer(text):
-                digits = re.sub("[^0-9]", "", m[0]) if m.end() - m.start() < 10_000 else ""
+                digits = re.sub("[^0-9]", "", m[0]) if kind == "phone" or m.end() - m.start() < 10_000 else ""
                 if least <= len(digits) <= most and (kind == "phone" or _passes_luhn(digits)):
                     found.append((kind, *m.span()))
         found += [("key", *m.span()) for m in _KEY.finditer(text)]

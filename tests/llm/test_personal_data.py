@@ -31,6 +31,7 @@ def plain(text):
 ODD = [
     "a@b.c x.y%z@q-1.org. @no a@b no@ a@@b.cc a@b.c@d.e", "1.2.3.4 1.2.3.4.5.6.7.8 256.1.1.1 001.02.3.4 1.2.3", "4111 1111 1111 1111 and 4111-1111-1111-1112",
     "+1 (555) 010-2345 +44 20 7946 0958- +1-2 +12345678901234567", "é a@b.co 日 +49 30 1234567", "1" * 3000, "a" * 3000 + "@", "+1 4111111111111111", "", None, "1.2.3.4@5.6.7.8",
+    "+1 555" + " " * 12_000 + "010 2345",
 ]
 
 
