@@ -5,14 +5,18 @@ their own. They are the seeds: the words that stand before them are patterns.
 Spark scores the graph of patterns and the identifiers that follow them in
 rounds. A pattern is trusted by the share of its identifiers that are known,
 and an identifier by its best pattern. What follows a trusted pattern is then
-personal data even if no fixed form matches it.
+personal data even if no fixed form matches it: strings with a digit, digit
+groups, and any other string if the pattern stays trusted with all such strings
+among its identifiers.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,9 +35,14 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _KEY = re.compile(r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])")
 _DIGIT = re.compile(r"[0-9]")
-_LINE = re.compile(r"[^\n]*[0-9@][^\n]*")
+_LINE = re.compile(r"(?m:^)[^\n0-9@]*+[0-9@][^\n]*")
 _IDENTIFIER = re.compile(r"(?<![A-Za-z0-9._@+-])[A-Za-z0-9._@+-]{6,}")
+_GROUPS = re.compile(r"(?<![A-Za-z0-9._@+-])\(?[0-9]++(?:[\x20()-]{1,3}[0-9]++)+(?![A-Za-z0-9_@])")
+_STRING = re.compile(r"(?<![\w.@+-])[\w@+](?:[\w.@+-]*\w)?")
 _EDGE = "\"'`()[]{}<>,;"
+_GAP = _EDGE + " \t\r\v\f"
+_ENDING = 4
+_ZEROS = str.maketrans("123456789", "0" * 9)
 
 @dataclass(frozen=True)
 class Trust:
@@ -79,8 +88,14 @@ def _pattern(before: str) -> str | None:
     return re.sub("[0-9]", "0", " ".join(words)) if words else None
 
 
+def _before(text: str, at: int) -> str:
+    """Up to 80 characters of the same line before a place."""
+    first = max(at - 80, 0)
+    return text[max(text.rfind("\n", first, at) + 1, first) : at]
+
+
 def mentions(text: str) -> list[tuple[str | None, int, int, str | None, str]]:
-    """``(kind, start, end, pattern, value)`` of fixed forms, and with kind None of other strings with a digit."""
+    """``(kind, start, end, pattern, value)`` of fixed forms, and with kind None of other strings with a digit and of digit groups."""
     seeds = fixed_forms(text)
     out = [(k, a, b, _pattern(text[max(text.rfind("\n", 0, a) + 1, a - 80) : a]), text[a:b]) for k, a, b in seeds]
     if "@" not in text and not _DIGIT.search(text):
@@ -95,22 +110,47 @@ def mentions(text: str) -> list[tuple[str | None, int, int, str | None, str]]:
                 pattern = _pattern(text[max(line.start(), m.start() - 80) : m.start()])
                 if pattern:
                     out.append((None, *m.span(), pattern, m[0]))
+    free = 0
+    for m in _GROUPS.finditer(text):
+        while free < len(taken) and taken[free][1] <= m.start():
+            free += 1
+        if m.end() - m.start() >= 6 and not (free < len(taken) and taken[free][0] < m.end()):
+            pattern = _pattern(_before(text, m.start()))
+            if pattern and not _IDENTIFIER.fullmatch(m[0]):
+                out.append((None, *m.span(), pattern, m[0]))
+    return out
+
+
+def other_strings(text: str, endings: frozenset[str]) -> list[tuple[int, int, str, str]]:
+    """``(start, end, pattern, value)`` of strings that :func:`mentions` leaves out, after words with one of the endings."""
+    out, taken = [], None
+    for m in _STRING.finditer(text):
+        before = text[max(m.start() - 80, 0) : m.start()].rstrip(_GAP)[-_ENDING:].split()
+        if before and before[-1].lstrip(_EDGE).lower().translate(_ZEROS) in endings:
+            pattern = _pattern(_before(text, m.start()))
+            if pattern:
+                if taken is None:
+                    taken = sorted((a, b) for _, a, b, _, _ in mentions(text))
+                    starts, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+                k = bisect_left(starts, m.end())
+                if not k or reach[k - 1] <= m.start():
+                    out.append((*m.span(), pattern, m[0]))
     return out
 
 
 def trusted_patterns(edges: DataFrame, trust: Trust) -> DataFrame:
-    """Score ``edges(pattern, value, kind)``, kind NULL for values of unknown kind, and return ``(pattern, learnt)``."""
+    """Score ``edges(pattern, value, kind)``, kind NULL for values of unknown kind, and return ``(pattern, learnt, known, size)``."""
     edges = cut_lineage(edges.groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
     size = edges.groupBy("pattern").agg(F.count("*").alias("size"))
     known = edges.where("kind IS NOT NULL").groupBy("value", "kind").agg(F.lit(1.0).alias("score"))
     for _ in range(trust.rounds):
         scored = edges.select("pattern", "value").join(known, "value").groupBy("pattern", "kind").agg(F.sum("score").alias("sum"))
         patterns = scored.join(size, "pattern").where((F.col("sum") >= trust.support) & (F.col("sum") >= trust.share * F.col("size")))
-        best = patterns.groupBy("pattern").agg(F.max(F.struct(F.col("sum") / F.col("size"), "kind")).alias("best"))
-        best = cut_lineage(best.select("pattern", F.col("best.kind").alias("learnt"), F.col("best.col1").alias("trust")))
+        best = patterns.groupBy("pattern").agg(F.max(F.struct(F.col("sum") / F.col("size"), "kind", "sum", "size")).alias("best"))
+        best = cut_lineage(best.select("pattern", F.col("best.kind").alias("learnt"), F.col("best.col1").alias("trust"), F.col("best.sum").alias("known"), F.col("best.size").alias("size")))
         guessed = edges.where("kind IS NULL").join(best, "pattern").groupBy("value", F.col("learnt").alias("kind")).agg(F.max("trust").alias("score"))
         known = edges.where("kind IS NOT NULL").groupBy("value", "kind").agg(F.lit(1.0).alias("score")).unionByName(guessed)
-    return best.select("pattern", "learnt")
+    return best.select("pattern", "learnt", "known", "size")
 
 
 def _row_key(key: str, text: str) -> dict[str, Column]:
@@ -146,7 +186,23 @@ def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
     span = lambda m, kind, learnt: F.struct(
         m["start"].alias("start"), rank(kind).alias("rank"), m["end"].alias("end"), kind.alias("kind"), F.lit(learnt).alias("learnt")
     )
-    new = each.where("kind IS NULL").distinct().join(patterns, "pattern")
+    ends = patterns.select(F.right(F.substring_index("pattern", " ", -1), F.lit(_ENDING)).alias("end")).distinct().collect()
+    endings = frozenset(r["end"].lstrip(_EDGE) for r in ends)
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(k, *s) for k, t in enumerate(batch.column("_text")) for s in other_strings(t.as_py(), endings)]
+            row, start, end, pattern, value = zip(*rows, strict=True) if rows else ((),) * 5
+            at = pa.array(row, pa.int64())
+            columns = [batch.column("_key").take(at), batch.column("_hash").take(at), pa.array(start, pa.int64()), pa.array(end, pa.int64()), pa.array(pattern, pa.string()), pa.array(value, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, names=["_key", "_hash", "start", "end", "pattern", "value"])
+
+    others = read.select("_key", "_hash", "_text").mapInArrow(follow, "_key string, _hash long, start long, end long, pattern string, value string")
+    others = cut_lineage(others.join(patterns, "pattern"))
+    more = others.groupBy("pattern", "learnt", "known", "size").agg(F.countDistinct(F.lower("value")).alias("more"))
+    still = more.where(F.col("known") >= trust.share * (F.col("size") + F.col("more"))).select("pattern")
+    places = ["_key", "_hash", "start", "end", "learnt"]
+    new = each.where("kind IS NULL").join(patterns, "pattern").select(places).unionByName(others.join(still, "pattern").select(places)).distinct()
     new = new.groupBy("_key", "_hash").agg(F.collect_list(span({"start": F.col("start"), "end": F.col("end")}, F.col("learnt"), True)).alias("new"))
     fixed = F.transform(F.filter("found", lambda m: m["kind"].isNotNull()), lambda m: span(m, m["kind"], False))
     both = found.join(new, ["_key", "_hash"], "left").withColumn("fixed", fixed)

@@ -57,6 +57,16 @@ def test_contexts_lead_to_identifiers_without_a_fixed_form(spark):
     assert find_personal_data(docs.limit(0)).count() == mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_contexts_lead_to_digit_groups_and_strings_without_digits(spark):
+    # All numbers and names are made up for the test.
+    rows = [(k, f"office phone: +44 20 7946 {1000 + k} or chat name: u{k}@site.example then ask for +44 20 7946 {2000 + k}") for k in range(20)]
+    rows += [(100, "office phone: 020 7946 0958"), (101, "office phone: (020) 7946-0958 today"), (102, "my chat name: janedoe."), (103, "in 020 7946 0958 janedoe")]
+    rows += [(200 + k, f"then ask for {word}") for k, word in enumerate("me us them help more time food water tea milk".split())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).where("doc_id >= 100").collect()}
+    assert masked == dict(rows[24:]) | {100: "office phone: <phone>", 101: "office phone: <phone> today", 102: "my chat name: <email>.", 103: rows[23][1]}
+
+
 def test_documents(spark, sf_dir):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()}
     rows = personal_data_query(spark, sf_dir).collect()
