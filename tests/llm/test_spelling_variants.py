@@ -1,5 +1,5 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -16,11 +16,15 @@ def one_edit(a, b):
 
 
 def plain_groups(words, least_length, least_count, times):
-    """The same answer by comparing all words with all."""
+    """The same answer by comparing all words that agree when a letter is left out."""
     count = {w: n for w, n in Counter(words).items() if w is not None and len(w) >= least_length and n >= least_count}
-    out = {}
+    out, alike = {}, defaultdict(set)
+    left_out = lambda w: {w, *(w[:k] + w[k + 1 :] for k in range(len(w)))}
+    for w in count:
+        for short in left_out(w):
+            alike[short].add(w)
     for w, n in count.items():
-        near = [x for x in count if one_edit(w, x)]
+        near = [x for x in set().union(*(alike[short] for short in left_out(w))) if one_edit(w, x)]
         best = min(near, key=lambda x: (-count[x], x), default=None)
         form = best if best and count[best] >= times * n else None
         out[w] = [n, len(near), form, count[form] if form else None]
