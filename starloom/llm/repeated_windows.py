@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.buckets import bucket_count, gather
 from starloom.llm.text_arrays import NOT_SPACE, hash_runs, hash_spans, mix, ranges, split_words, text_chunks
+from starloom.session import cut_lineage
 
 GROUP = 4
 #: A minimiser with more than this share of all runs is dealt out by window, so there are at most 1 / HOT_SHARE of them.
@@ -182,6 +183,7 @@ def drop_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "te
     """
     texts = docs.select(F.col(key).alias("_id"), F.coalesce(F.col(key).cast("long"), F.lit(_NO_ID)).alias("doc"), F.col(text).alias("text"))
     spans = repeated_spans(texts, width).groupBy("doc").agg(F.collect_list(F.struct("mark", "start", "words")).alias("spans"))
+    spans = cut_lineage(spans)  # frees the disk that the packed windows take before the texts are shuffled
     id_type = texts.schema["_id"].dataType.simpleString()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
