@@ -133,6 +133,18 @@ def map_to_columns(df, map_col: str, keys: Sequence[str]):
     return df.select("*", *[F.element_at(F.col(map_col), F.lit(k)).alias(k) for k in keys]).drop(map_col)
 
 
+def text_to_map(c: ColumnOrName, item_sep: str = " ", value_sep: str = "/") -> Column:
+    """A map from text such as ``a/1 b/2``: each item is split at its first ``value_sep``.
+
+    Items without it are left out, and the first of several items with the same
+    name counts."""
+    items = F.filter(F.split(col(c), _regex_literal(item_sep)), lambda x: x.contains(value_sep))
+    names = F.transform(items, lambda x: F.substring_index(x, value_sep, 1))
+    values = F.transform(items, lambda x: F.substring(x, F.instr(x, value_sep) + len(value_sep), F.length(x)))
+    entries = F.arrays_zip(names.alias("name"), values.alias("value"))
+    return F.map_from_entries(F.filter(entries, lambda x, i: F.array_position(names, x["name"]) == i + 1))
+
+
 def truncate(c: ColumnOrName, n: int) -> Column:
     """The first ``n`` characters."""
     return F.substring(col(c), 1, n)

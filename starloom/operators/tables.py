@@ -46,6 +46,37 @@ def replace_table_as(df: DataFrame, table: str, location: str | None = None) ->
     return table
 
 
+def switch_table(df: DataFrame, table: str, folder: str) -> str:
+    """Refresh ``table`` with the rows of ``df``, written to ``folder``, which must be new.
+
+    The table changes over only when the new rows are complete, so a query that
+    starts meanwhile sees the old ones, and ``df`` may read the table itself.
+    The columns stay those the table was created with.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.write.parquet(folder)
+        spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
+        return table
+    df.select(*spark.table(table).columns).write.parquet(folder)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    spark.catalog.refreshTable(table)
+    return table
+
+
+def answer_in_database(spark: SparkSession, database: str, query: str, folder: str) -> DataFrame:
+    """Write the answer to the caller's ``query`` over the tables of ``database`` to ``folder`` and read it back.
+
+    The query names the tables alone. It runs in a session of its own, where no
+    temporary view can stand in for a table. Once written, the answer outlives the tables.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    own.sql(f"USE {database}")
+    own.sql(query).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {table}")
 

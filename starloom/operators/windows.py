@@ -82,3 +82,27 @@ def running_flag_count(
         .withColumn(out_col, (F.col("_inner") + F.col("_carry")).cast("long"))
         .drop("_grp", "_chunk", "_flag", "_inner", "_carry")
     )
+
+
+def previous_row(
+    df: DataFrame, by: Sequence[str], order_cols: Sequence[str], carry: Sequence[str], out_col: str = "previous", chunk_size: int = TEN_MINUTES_MS
+) -> DataFrame:
+    """Add ``out_col``: a struct of the ``carry`` columns of the row just before
+    each row in its group, NULL for the group's first row.
+
+    ``order_cols`` must order the rows of a group without ties. The first of
+    them is a timestamp or epoch milliseconds, and rows are chunked by it: a row
+    finds its predecessor in its own chunk, the first row of a chunk in a table
+    with the last row of each earlier chunk.
+    """
+    first = F.col(order_cols[0])
+    if df.schema[order_cols[0]].dataType.typeName().startswith("timestamp"):
+        first = F.unix_millis(first)
+    chunk = F.coalesce(F.floor(first / F.lit(chunk_size)).cast("long"), F.lit(-(2**63)).cast("long"))
+    x = df.withColumns({"_grp": F.struct(*by), "_chunk": chunk, "_row": F.struct(*carry)})
+    order = [F.col(c).alias(f"_ord{i}") for i, c in enumerate(order_cols)]
+    last = x.groupBy("_grp", "_chunk").agg(F.max(F.struct(*order, "_row")).getField("_row").alias("_last"))
+    earlier = last.select("_grp", "_chunk", F.lag("_last").over(Window.partitionBy("_grp").orderBy("_chunk")).alias("_earlier"))
+    inside = F.lag("_row").over(Window.partitionBy("_grp", "_chunk").orderBy(*order_cols))
+    joined = x.withColumn("_inside", inside).join(earlier, ["_grp", "_chunk"])
+    return joined.withColumn(out_col, F.coalesce("_inside", "_earlier")).drop("_grp", "_chunk", "_row", "_inside", "_earlier")

@@ -14,7 +14,10 @@ from pyspark.sql import types as T
 
 from starloom.operators import quality
 from starloom.operators.joins import broadcast_if_bounded, strict_lookup
+from starloom.operators.layout import create_database
 from starloom.operators.loads import replace_periods
+from starloom.operators.tables import switch_table
+from starloom.operators.windows import previous_row
 from starloom.session import new_work_dir, use_utc
 from starloom.sources import read_csv, read_table, write_csv
 
@@ -217,6 +220,29 @@ def bike_monthly_job(
     )
 
 
+def relocations(trips: DataFrame) -> DataFrame:
+    """Moves of bikes between two rides: a row for each trip that starts at another
+    station than the one where the bike's trip just before, by start time and id, ended.
+    """
+    ridden = trips.select("trip_id", "bikeid", "start_time", "end_time", "from_station_id", "to_station_id")
+    after = previous_row(ridden, ["bikeid"], ["start_time", "trip_id"], ["to_station_id", "end_time"])
+    return after.where(F.col("previous.to_station_id") != F.col("from_station_id")).select(
+        F.col("trip_id").alias("next_trip_id"),
+        "bikeid",
+        F.col("previous.to_station_id").alias("moved_from"),
+        F.col("from_station_id").alias("moved_to"),
+        F.col("previous.end_time").alias("left_at"),
+        F.col("start_time").alias("found_at"),
+    )
+
+
+def refresh_relocations(trips: DataFrame, table: str) -> DataFrame:
+    """Replace the rows of ``table`` with the moves in ``trips``; readers see the old ones until then."""
+    spark = trips.sparkSession
+    switch_table(relocations(trips), table, new_work_dir(spark, "relocations"))
+    return spark.table(table)
+
+
 # ------------------------------------------------------------ queries over a table folder
 
 def _t(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -228,6 +254,12 @@ def station_traffic_query(spark, sf_dir):
     return station_traffic(_t(spark, sf_dir, "bike_trips"))
 
 
+def relocations_query(spark, sf_dir):
+    use_utc(spark)
+    database = create_database(spark, new_work_dir(spark, "bike_moves"), "bikes")
+    return refresh_relocations(read_table(spark, sf_dir, "bike_trips"), f"{database}.relocations")
+
+
 def station_daily_balance_query(spark, sf_dir):
     return station_daily_balance(_t(spark, sf_dir, "bike_trips"))
 
@@ -320,3 +352,10 @@ LEFT JOIN bike_stations f ON f.id = t.from_station_id LEFT JOIN bike_stations s
 """
 
 TRIPS_BY_USERTYPE_SQL = "SELECT trip_id, usertype, bikeid, tripduration FROM bike_trips"
+
+BIKE_MOVES_SQL = """
+SELECT trip_id AS next_trip_id, bikeid, moved_from, from_station_id AS moved_to, left_at, start_time AS found_at
+FROM (SELECT *, lag(to_station_id) OVER w AS moved_from, lag(end_time) OVER w AS left_at
+      FROM bike_trips WINDOW w AS (PARTITION BY bikeid ORDER BY start_time, trip_id))
+WHERE moved_from <> from_station_id
+"""

@@ -10,14 +10,17 @@ list are kept (chosen slice by slice) and gathered.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import functions as SF
 from starloom.operators import quality
+from starloom.operators.quality import text_column_types
 from starloom.operators.topk import top_k_per_group
 from starloom.session import new_work_dir, use_utc
-from starloom.sources import null_markers_to_null, read_table, read_tsv_nulls
+from starloom.sources import TSV_NULL, null_markers_to_null, read_table, read_tsv_as_text, read_tsv_nulls
 
 TITLE_COLUMNS = [
     "tconst", "titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear", "runtimeMinutes", "genres",
@@ -281,6 +284,12 @@ def warehouse_load(spark: SparkSession, wide_path: str, table: str, location: st
     return report.select("check", "column_name", "observed", "passed")
 
 
+def delivered_column_types(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """What every column of newly delivered film files holds, by table name and path, before a schema is declared."""
+    found = [text_column_types(read_tsv_as_text(spark, path), TSV_NULL).select(F.lit(name).alias("table_name"), "*") for name, path in paths.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 # ------------------------------------------------------------ queries over a table folder
 
 def _t(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:

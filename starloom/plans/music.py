@@ -26,6 +26,7 @@ from starloom.operators.loads import (
     expand_first_last,
     insert_ignore,
     last_wins,
+    merge_first_kept,
     merge_first_last,
     summarize_first_last,
     write_version,
@@ -605,12 +606,12 @@ def user_summaries(events: DataFrame, batch_col: str | None = None) -> DataFrame
 def upsert_users_by_batch(spark: SparkSession, events: DataFrame, batch_col: str, base: str) -> DataFrame:
     """Apply plays to the users table one batch (delivery file) at a time.
 
-    New users are inserted; known users keep their earliest names and take
-    the level of their latest play. The per-batch summaries are computed in
+    New users are inserted with the names of their first play in that batch,
+    which they keep, even if a later batch brings an earlier play; known users
+    take the level of their latest play. The per-batch summaries are computed in
     one distributed pass and written partitioned by batch, so each step reads
     only its own batch; each batch then rewrites the (small) users table as a
-    new version. The result equals loading all batches at once, and
-    re-applying a batch changes nothing. The batch list (one value per
+    new version. Re-applying a batch changes nothing. The batch list (one value per
     delivery file) is the only thing collected.
     """
     summary_path = f"{base}/batch_summaries"
@@ -622,7 +623,7 @@ def upsert_users_by_batch(spark: SparkSession, events: DataFrame, batch_col: str
     for i, b in enumerate(batches):
         target = spark.createDataFrame([], schema) if path is None else spark.read.parquet(path)
         batch = summaries.filter(F.col(batch_col) == b).drop(batch_col)
-        path = write_version(merge_first_last(target, batch, ["user_id"]), f"{base}/users", i)
+        path = write_version(merge_first_kept(target, batch, ["user_id"]), f"{base}/users", i)
     if path is None:
         return spark.createDataFrame([], "user_id string, first_name string, last_name string, gender string, level string")
     return expand_first_last(spark.read.parquet(path), ["user_id"], USER_FIRST, USER_LAST)
@@ -1160,6 +1161,15 @@ SELECT userId AS user_id,
 FROM {_PLAYS} WHERE userId <> '' GROUP BY userId
 """
 
+USERS_FIRST_BATCH_NAMES_LATEST_LEVEL_SQL = f"""
+SELECT userId AS user_id,
+       (list(firstName ORDER BY file_name, ts, sessionId, itemInSession))[1] AS first_name,
+       (list(lastName ORDER BY file_name, ts, sessionId, itemInSession))[1] AS last_name,
+       (list(gender ORDER BY file_name, ts, sessionId, itemInSession))[1] AS gender,
+       (list(level ORDER BY ts DESC, sessionId DESC, itemInSession DESC))[1] AS level
+FROM {_PLAYS} WHERE userId <> '' GROUP BY userId
+"""
+
 PLAY_BY_SESSION_ITEM_SQL = f"""
 SELECT sessionId AS session_id, itemInSession AS item_in_session, artist, song, length FROM {_PLAYS}
 """

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import dense_keys
+from starloom.operators.layout import create_database
+from starloom.operators.tables import answer_in_database, create_table, drop_table, insert_rows
 from starloom.operators.windows import running_flag_count
 from starloom.session import new_work_dir, use_utc
 from starloom.sources import read_tables
@@ -66,6 +68,41 @@ def split_2nf(orders: DataFrame, customer: DataFrame, lineitem: DataFrame, part:
     return header, detail
 
 
+PURCHASES_2NF = """
+SELECT album_id, transaction_id, customer_name, cashier_name, year, album_purchased
+FROM transactions JOIN albums USING (transaction_id)
+"""
+
+
+def tables_2nf(
+    spark: SparkSession, orders: DataFrame, customer: DataFrame, lineitem: DataFrame, part: DataFrame, out_dir: str, query: str = PURCHASES_2NF
+) -> DataFrame:
+    """Fill catalog tables in second normal form, answer ``query`` over them, and drop them.
+
+    ``transactions`` has a row per order and ``albums`` one per line item of a
+    known order and part, with an id of its own, since equal line items are
+    separate albums. The default query joins them back, one row per album.
+    """
+    database = create_database(spark, f"{out_dir}/tables", "store")
+    header, detail = f"{database}.transactions", f"{database}.albums"
+    try:
+        create_table(spark, header, "transaction_id BIGINT, customer_name STRING, cashier_name STRING, year INT")
+        create_table(spark, detail, "album_id BIGINT, transaction_id BIGINT, album_purchased STRING")
+        insert_rows(spark, header, ["transaction_id", "customer_name", "cashier_name", "year"], transactions(orders, customer))
+        bought = (
+            lineitem.select("l_orderkey", "l_partkey")
+            .join(orders.select("o_orderkey"), F.col("l_orderkey") == F.col("o_orderkey"), "left_semi")
+            .join(part.select("p_partkey", "p_name"), F.col("l_partkey") == F.col("p_partkey"))
+        )
+        albums = bought.select("p_name", "l_orderkey", F.monotonically_increasing_id())
+        insert_rows(spark, detail, ["album_purchased", "transaction_id", "album_id"], albums)
+        return answer_in_database(spark, database, query, f"{out_dir}/answer")
+    finally:
+        drop_table(spark, header)
+        drop_table(spark, detail)
+        spark.sql(f"DROP DATABASE IF EXISTS {database}")
+
+
 def cashier_table(orders: DataFrame) -> DataFrame:
     """Third normal form: each distinct cashier with a dense, deterministic id."""
     names = orders.select(F.col("o_orderpriority").alias("cashier_name")).distinct()
@@ -137,6 +174,11 @@ def split_3nf_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return join_back_3nf(spark, emp, tx)
 
 
+def tables_2nf_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+    t = _t(spark, sf_dir, ("orders", "customer", "lineitem", "part"))
+    return tables_2nf(spark, t["orders"], t["customer"], t["lineitem"], t["part"], new_work_dir(spark, "store_2nf"))
+
+
 def cashier_sales_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cashier_sales(_t(spark, sf_dir, ("orders",))["orders"])
 
@@ -172,3 +214,11 @@ SELECT o.o_orderkey, c.c_name AS customer_name, n.n_name AS nation, o.o_totalpri
 FROM orders o LEFT JOIN customer c ON o.o_custkey = c.c_custkey LEFT JOIN nation n ON c.c_nationkey = n.n_nationkey
 WHERE o.o_totalprice > 400000
 """
+
+# Without album_id, whose values are free.
+PURCHASED_ALBUMS_SQL = """
+SELECT o.o_orderkey AS transaction_id, c.c_name AS customer_name, o.o_orderpriority AS cashier_name,
+       CAST(year(o.o_orderdate) AS INTEGER) AS year, p.p_name AS album_purchased
+FROM lineitem l JOIN orders o ON l.l_orderkey = o.o_orderkey JOIN part p ON l.l_partkey = p.p_partkey
+LEFT JOIN customer c ON o.o_custkey = c.c_custkey
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import functions as SF
-from starloom.session import use_utc
+from starloom.operators.windows import previous_row, running_flag_count
+from starloom.session import cut_lineage, use_utc
 from starloom.sources import read_table, read_text_spread
 
 # host ident user [dd/Mon/yyyy:HH:mm:ss +zzzz] "METHOD endpoint[ PROTOCOL]" status size
@@ -102,6 +103,39 @@ def status_code_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+VISIT_GAP_SECONDS = 30 * 60
+
+
+def visits(lines: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Group each host's requests into visits: one that comes more than ``gap_seconds``
+    after the host's request before it starts a new visit.
+
+    Requests are first summed per host and second, which shrinks a busy host to
+    a row per second, and its seconds are compared in chunks over many tasks.
+    The endpoints of a second become rows again to count a visit's distinct ones.
+    """
+    second = valid_requests(lines).groupBy("host", "date_time").agg(
+        F.count("*").alias("requests"),
+        F.collect_set("endpoint").alias("endpoints"),
+        F.sum("content_size").alias("bytes"),
+        F.count_if(F.col("response_code") >= 400).alias("errors"),
+    )
+    second = cut_lineage(second.withColumn("_ms", F.unix_millis("date_time")))
+    after = previous_row(second, ["host"], ["_ms"], ["_ms"])
+    starts = F.col("previous").isNull() | (F.col("_ms") - F.col("previous._ms") > gap_seconds * 1000)
+    numbered = running_flag_count(after.withColumn("_starts", starts), ["host"], "_ms", F.col("_starts"), "_visit")
+    rows = numbered.select("host", "_visit", "date_time", "requests", "bytes", "errors", F.posexplode("endpoints").alias("_nth", "endpoint"))
+    once = lambda c: F.sum(F.when(F.col("_nth") == 0, F.col(c)).otherwise(0))
+    return rows.groupBy("host", "_visit").agg(
+        F.min("date_time").alias("visit_start"),
+        F.max("date_time").alias("visit_end"),
+        once("requests").alias("requests"),
+        F.count_distinct("endpoint").alias("endpoints"),
+        F.coalesce(once("bytes"), F.lit(0)).alias("bytes"),
+        once("errors").alias("errors"),
+    ).drop("_visit")
+
+
 def load_log_parts(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """All (gzip) log text under ``path``, one row per line, spread over many tasks."""
     return read_text_spread(spark, path, min_partitions)
@@ -118,6 +152,10 @@ def access_log_parse_query(spark, sf_dir):
     return parse_access_log(_lines(spark, sf_dir))
 
 
+def visits_query(spark, sf_dir):
+    return visits(_lines(spark, sf_dir))
+
+
 def top_hosts_query(spark, sf_dir):
     return top_by_requests(_lines(spark, sf_dir), "host")
 
@@ -180,3 +218,15 @@ REQUESTS_AND_BYTES_PER_STATUS_SQL = f"""
 SELECT response_code, COUNT(*) AS requests, CAST(coalesce(SUM(content_size), 0) AS BIGINT) AS bytes
 FROM ({PARSED_ACCESS_LOG_SQL}) GROUP BY response_code
 """
+
+HOST_VISITS_SQL = f"""
+WITH requests AS (SELECT * FROM ({PARSED_ACCESS_LOG_SQL}) WHERE is_valid),
+gaps AS (SELECT *, date_time - lag(date_time) OVER (PARTITION BY host ORDER BY date_time) AS gap FROM requests),
+numbered AS (
+  SELECT *, COUNT(*) FILTER (WHERE gap IS NULL OR gap > INTERVAL 30 MINUTE) OVER (PARTITION BY host ORDER BY date_time) AS visit FROM gaps
+)
+SELECT host, min(date_time) AS visit_start, max(date_time) AS visit_end, COUNT(*) AS requests,
+       COUNT(DISTINCT endpoint) AS endpoints, CAST(SUM(content_size) AS BIGINT) AS bytes,
+       COUNT(*) FILTER (WHERE response_code >= 400) AS errors
+FROM numbered GROUP BY host, visit
+"""

@@ -98,6 +98,17 @@ def read_tsv_nulls(spark: SparkSession, path: str, columns: Sequence[str], heade
     return read_csv(spark, path, schema=schema, header=header, sep="\t", null_value=TSV_NULL, quote=None, escape=None)
 
 
+def read_tsv_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """Tab-separated text as string columns named by the header line of its files.
+
+    No schema is declared and nothing is interpreted: quotes are ordinary, and an
+    empty field is an empty string, which CSV readers cannot tell from a missing one."""
+    names = read_csv(spark, path, sep="\t", quote=None, escape=None).columns
+    lines = spark.read.text(path).where(F.col("value") != "\t".join(names))
+    fields = F.split("value", "\t", -1)
+    return lines.select(*[F.get(fields, i).alias(c) for i, c in enumerate(names)])
+
+
 def null_markers_to_null(df: DataFrame, markers: Sequence[str] = (TSV_NULL,)) -> DataFrame:
     """Turn marker strings such as ``\\N`` into NULL in every string column."""
     cols = []
@@ -168,11 +179,13 @@ def write_csv(
     partition_by: Sequence[str] | None = None,
     num_files: int | None = None,
     sep: str = ",",
+    null_value: str | None = None,
 ) -> None:
     """Write CSV with a header.
 
     ``partition_by`` writes one folder per value; ``num_files`` writes exactly
     that many files (one per partition after a round-robin repartition).
+    With ``quote_all`` NULL looks like an empty string unless ``null_value`` names a text for it.
     """
     out = df
     if num_files is not None:
@@ -182,6 +195,8 @@ def write_csv(
         # Keep text exactly as it is: the writer trims edge spaces by default.
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     )
+    if null_value is not None:
+        writer = writer.option("nullValue", null_value)
     if quote_all:
         writer = writer.option("quoteAll", "true")
     if partition_by:

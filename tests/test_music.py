@@ -52,7 +52,7 @@ def test_odd_rows(spark, odd_dir, query, sql):
 
 
 def test_user_upsert_by_daily_batch_equals_all_at_once(spark, tiny_dir):
-    assert_same(music.user_level_upsert_query(spark, tiny_dir), music.USERS_FIRST_NAMES_LATEST_LEVEL_SQL, tiny_dir)
+    assert_same(music.user_level_upsert_query(spark, tiny_dir), music.USERS_FIRST_BATCH_NAMES_LATEST_LEVEL_SQL, tiny_dir)
 
 
 def test_lake_star_fact(spark, sf_dir):
