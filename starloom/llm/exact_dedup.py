@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm import unused_names
+
 SALTS = 32
 
 
@@ -61,17 +63,11 @@ def copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one row left of each group that :func:`copy_groups` finds."""
-    stays = copy_groups(docs, key, text).where("kept").select("text_sha256", "n_chars", _id_key(F.col(key)).alias("_key"))
-    stays = stays.toDF("_sha256", "_n_chars", "_key")
-    marked = docs.withColumns(
-        {
-            "_sha256": F.sha2(without_space(F.col(text)), 256),
-            "_n_chars": F.length(F.coalesce(F.col(text), F.lit(""))),
-            "_key": _id_key(F.col(key)),
-        }
-    )
+    same = unused_names(docs.columns, "_sha256", "_n_chars", "_key")
+    stays = copy_groups(docs, key, text).where("kept").select("text_sha256", "n_chars", _id_key(F.col(key)).alias("_key")).toDF(*same)
+    found = [F.sha2(without_space(F.col(text)), 256), F.length(F.coalesce(F.col(text), F.lit(""))), _id_key(F.col(key))]
+    marked = docs.withColumns(dict(zip(same, found, strict=True)))
     # The join leaves the rows partitioned and sorted by its keys, so dropping repeats moves nothing.
-    same = ["_sha256", "_n_chars", "_key"]
     return marked.join(stays, same, "left_semi").dropDuplicates(same).select(*docs.columns)
 
 

@@ -27,23 +27,26 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Wording of common notices and grants, with the label of each licence.
+#: Wording of common notices and grants, with the label of each licence. Where notices of
+#: several licences read alike, the third text must stand in full.
 TEMPLATES = [
-    ("mit", "Released under the MIT License"),
-    ("mit", "Licensed under the MIT License"),
+    ("mit", "Released under the MIT License", "MIT License"),
+    ("mit", "Licensed under the MIT License", "MIT License"),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache License"),
     ("apache-2.0", "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
-    ("gpl", "licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("gpl", "licensed under the GNU General Public License, version 3", "GNU General Public License"),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation", "GNU General Public License"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", "GNU Lesser General Public License"),
+    ("bsd", "Licensed under the BSD License", "BSD License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License"),
     ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("public-domain", "This is free and unencumbered software released into the public domain"),
+    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License", "Creative Commons Attribution 4.0"),
+    ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "Creative Commons Attribution-ShareAlike 4.0"),
+    ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "Creative Commons Attribution-NonCommercial 4.0"),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", "BY-NC"),
+    ("public-domain", "This is free and unencumbered software released into the public domain", "unencumbered software"),
 ]
 
 WORD_BYTES = byte_set(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
@@ -63,10 +66,12 @@ def words_of(text: str) -> list[str]:
 class LicenceAutomaton:
     """Suffix automaton of the words of several templates and phrases."""
 
-    def __init__(self, templates: list[tuple[str, str]], phrases: dict[str, str]):
+    def __init__(self, templates: list[tuple[str, ...]], phrases: dict[str, str]):
         self.next, self.link, self.length = [{}], [-1], [0]
-        self.labels = [label for label, _ in templates]
-        texts = [words_of(t) for _, t in templates]
+        self.labels = [t[0] for t in templates]
+        texts = [words_of(t[1]) for t in templates]
+        #: Where the words that must stand in full begin and end in each template.
+        self.needed = [self._place(words, words_of(t[2])) if len(t) > 2 else (0, 0) for words, t in zip(texts, templates, strict=True)]
         self.sizes = [len(t) for t in texts]
         vocabulary = dict.fromkeys(w for t in [*texts, *map(words_of, phrases)] for w in t)
         spelled = [w.encode() for w in vocabulary]
@@ -100,6 +105,13 @@ class LicenceAutomaton:
                 if up == state:
                     self.phrases[other].append((len(words_of(phrase)), label))
 
+    @staticmethod
+    def _place(words: list[str], part: list[str]) -> tuple[int, int]:
+        for start in range(len(words) - len(part) + 1):
+            if words[start : start + len(part)] == part:
+                return start, start + len(part)
+        raise ValueError(f"not in the template: {' '.join(part)}")
+
     def _extend(self, last: int, word: int) -> int:
         """Add ``word`` after the text that ends in state ``last``; returns its state."""
         if word in self.next[last]:
@@ -150,13 +162,13 @@ class LicenceAutomaton:
         return phrases, matches
 
     def chain(self, matches: list[tuple[int, int, int]], least: int, gap: int, share: float) -> list[tuple[str, int, int, float]]:
-        """Join matches of a template that follow each other within ``gap`` words, and keep well-covered templates."""
+        """Join matches of a template that follow each other within ``gap`` words, and keep well-covered templates with their needed words."""
         spans = []
-        open_: dict[int, tuple[int, int, int, int]] = {}  # template: first word, end in the text, end in the template, words covered
+        open_: dict[int, tuple[int, int, int, int, bool]] = {}  # template: first word, end in the text, end in the template, words covered, needed words seen
 
         def close(template: int) -> None:
-            start, end, _, covered = open_.pop(template)
-            if covered >= share * self.sizes[template]:
+            start, end, _, covered, told = open_.pop(template)
+            if told and covered >= share * self.sizes[template]:
                 spans.append((self.labels[template], start, end - 1, covered / self.sizes[template]))
 
         for end, length, state in matches:
@@ -164,14 +176,15 @@ class LicenceAutomaton:
                 continue
             for template, last in self.found[state].items():
                 start, begins = end - length, last + 1 - length
+                told = begins <= self.needed[template][0] and self.needed[template][1] <= last + 1 or self.needed[template] == (0, 0)
                 if template in open_:
-                    first, text_end, template_end, covered = open_[template]
+                    first, text_end, template_end, covered, before = open_[template]
                     lost = max(text_end - start, template_end - begins, 0)
                     if start - text_end <= gap and begins + lost - template_end <= gap and lost < length:
-                        open_[template] = first, end, last + 1, covered + length - lost
+                        open_[template] = first, end, last + 1, covered + length - lost, told or before
                         continue
                     close(template)
-                open_[template] = start, end, last + 1, length
+                open_[template] = start, end, last + 1, length, told
         for template in [*open_]:
             close(template)
         return sorted(set(spans), key=lambda s: (s[1], s[2], s[0]))
@@ -180,7 +193,7 @@ class LicenceAutomaton:
 def scan_licences(
     docs: DataFrame,
     text: str = "text",
-    templates: list[tuple[str, str]] | None = None,
+    templates: list[tuple[str, ...]] | None = None,
     phrases: dict[str, str] | None = None,
     shortest_match: int = 3,
     widest_gap: int = 12,
@@ -190,7 +203,8 @@ def scan_licences(
 
     ``phrases`` lists every place of a phrase; ``spans`` lists chains of matches
     of at least ``shortest_match`` words, at most ``widest_gap`` words apart,
-    that cover ``least_covered`` of a template. Words count from 0. NULL and
+    that cover ``least_covered`` of a template. A template is a label, its text
+    and, if need be, a part of it that must stand in full. Words count from 0. NULL and
     empty texts have no words and empty lists; repeated rows stay; a column
     named like an added one is replaced.
     """
@@ -202,6 +216,8 @@ def scan_licences(
     phrase_type = pa.list_(pa.struct([("label", pa.string()), ("word", pa.int64())]))
     span_type = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64()), ("covered", pa.float64())]))
 
+    shortest_run = min([shortest_match, *(len(words_of(p)) for p in phrases)])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = LicenceAutomaton(templates, phrases)
         for batch in batches:
@@ -215,7 +231,7 @@ def scan_licences(
                 heads, tails = np.append(0, cuts), np.append(cuts, len(known))
                 hits: list[list] = [[] for _ in range(end - first)]
                 matches: list[list] = [[] for _ in range(end - first)]
-                for a, b in zip(*(x[tails - heads > 1].tolist() for x in (heads, tails)), strict=True):
+                for a, b in zip(*(x[tails - heads >= shortest_run].tolist() for x in (heads, tails)), strict=True):
                     doc = owner[a]
                     found, longest = automaton.stream(ids[known[a] : known[a] + b - a].tolist(), int(known[a] - words[doc]))
                     hits[doc] += found

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm import unused_names
 from starloom.session import cut_lineage
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -214,18 +215,19 @@ def mask_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     Where spans overlap, the one that starts first is replaced as far as the last of them reaches.
     """
-    spans = find_personal_data(docs, key, text, trust).where("size(spans) > 0").select("_key", "_hash", F.col("spans").alias("_spans")).dropDuplicates(["_key", "_hash"])
+    *same, found = unused_names(docs.columns, "_key", "_hash", "_spans")
+    spans = find_personal_data(docs, key, text, trust).where("size(spans) > 0").select("_key", "_hash", "spans").toDF(*same, found).dropDuplicates(same)
     columns = docs.columns
-    marked = docs.withColumns(_row_key(key, text)).join(spans, ["_key", "_hash"], "left").select(*columns, "_spans")
+    marked = docs.withColumns(dict(zip(same, _row_key(key, text).values(), strict=True))).join(spans, same, "left").select(*columns, found)
 
     def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(text)
             out = texts.to_pylist()
-            for k, found in enumerate(batch.column("_spans").to_pylist()):
-                if found:
+            for k, places in enumerate(batch.column(found).to_pylist()):
+                if places:
                     parts, at = [], 0
-                    for s in found:
+                    for s in places:
                         if s["start"] >= at:
                             parts += [out[k][at : s["start"]], f"<{s['kind']}>"]
                         at = max(at, s["end"])

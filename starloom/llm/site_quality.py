@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from starloom.llm import unused_names
 from starloom.llm.license_scan import WORD_BYTES
 from starloom.llm.text_arrays import LOWER, NOT_SPACE, byte_set, hash_spans, split_words, text_chunks
 from starloom.operators.joins import broadcast_if_bounded
@@ -89,13 +90,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", max_labelled: int = MAX_LABELLED) -> Model | None:
     """Fit on up to ``max_labelled`` labelled documents; None if they are all good or all bad.
 
-    A document is good if its ``quality`` is 1 and its ``toxic`` is not. One half
+    A document is good if its ``quality`` is 1 and its ``toxic`` is not, in all of its labels. One half
     of the sample finds the telling words, the other half weighs the features.
     """
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")
     known = labels.where("quality IS NOT NULL").select(F.col(key).alias("_id"), good.alias("good"))
     # A bounded sample, drawn by a hash of the id.
-    sample = known.dropDuplicates(["_id"]).orderBy(F.xxhash64("_id"), "_id").limit(max_labelled)
+    sample = known.groupBy("_id").agg(F.min("good").alias("good")).orderBy(F.xxhash64("_id"), "_id").limit(max_labelled)
     texts = docs.select(F.col(key).alias("_id"), F.col(text).alias("text"))
     held = texts.join(F.broadcast(sample), "_id").select("text", "good", (F.xxhash64("_id", F.lit(1)) % 2 == 0).alias("weigh"))
 
@@ -140,8 +141,8 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     return Model(telling, value, centre, scale, _logistic((x - centre) / scale, y))
 
 
-def _shrunk(groups: DataFrame, above: Column, total: str, count: str) -> Column:
-    """Mean of each group drawn towards ``above``, by how much groups really differ."""
+def _strength(groups: DataFrame, above: Column, total: str, count: str) -> float:
+    """How many documents the share ``above`` a group weighs beside its own, by how much groups really differ."""
     mean = F.col(total) / F.col(count)
     spread = groups.agg(
         (F.sum(F.col(count) * above * (1 - above)) / F.sum(count)).alias("inside"),
@@ -150,8 +151,7 @@ def _shrunk(groups: DataFrame, above: Column, total: str, count: str) -> Column:
     ).first()
     inside = spread["inside"] or 0.0
     between = max((spread["between"] or 0.0) - inside * (spread["noise"] or 0.0), 1e-9)
-    strength = min(max(inside / between - 1, 1.0), 1e6)
-    return (F.col(total) + strength * above) / (F.col(count) + strength)
+    return min(max(inside / between - 1, 1.0), 1e6)
 
 
 def _odds(share: Column) -> Column:
@@ -163,7 +163,8 @@ def rate_quality(docs: DataFrame, labels: DataFrame, site: str, section: str, ke
     """``docs`` with ``quality``, the probability that a document is good, ``evidence`` and ``section_share``.
 
     ``evidence`` are the log odds from the text alone and ``section_share`` is
-    the expected share of good documents in the section. NULL texts count as
+    the expected share of good documents in the section, judged by its other
+    documents, its site and the whole table. NULL texts count as
     empty, NULL sites and sections are groups of their own, and repeated rows
     each count. When the labels do not tell good from bad, every document has
     quality 1. Columns named like the added ones are replaced.
@@ -181,19 +182,22 @@ def rate_quality(docs: DataFrame, labels: DataFrame, site: str, section: str, ke
             if odds:
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(odds))], names=[*batch.schema.names, "evidence"])
 
-    groups = {"_site": F.coalesce(F.col(site).cast("string"), F.lit("\0")), "_section": F.coalesce(F.col(section).cast("string"), F.lit("\0"))}
+    names = unused_names([*docs.columns, *added], "_site", "_section", "_good", "_n", "_above")
+    site_name, section_name, good, n, above = names
+    groups = {site_name: F.coalesce(F.col(site).cast("string"), F.lit("\0")), section_name: F.coalesce(F.col(section).cast("string"), F.lit("\0"))}
     weighed = lambda rows: rows.mapInArrow(weigh, StructType([*rows.schema, StructField("evidence", DoubleType())]))
     chance = 1 / (1 + F.exp(-F.col("evidence")))
-    parts = weighed(docs.select(text, *[c.alias(n) for n, c in groups.items()])).groupBy("_site", "_section").agg(F.sum(chance).alias("good"), F.count("*").alias("n"))
+    parts = weighed(docs.select(text, *[c.alias(n) for n, c in groups.items()])).groupBy(*groups).agg(F.sum(chance).alias(good), F.count("*").alias(n))
     parts = cut_lineage(parts)
-    whole = parts.agg((F.sum("good") / F.sum("n")).alias("share")).first()["share"] or 0.5
-    sites = parts.groupBy("_site").agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-    sites = sites.select("_site", _shrunk(sites, F.lit(whole), "good", "n").alias("site_share"))
-    parts = parts.join(sites, "_site")
-    shares = parts.select("_site", "_section", _shrunk(parts, F.col("site_share"), "good", "n").alias("section_share"))
-    shares = broadcast_if_bounded(shares, MAX_BROADCAST_SECTIONS)
+    whole = parts.agg((F.sum(good) / F.sum(n)).alias("share")).first()["share"] or 0.5
+    sites = parts.groupBy(site_name).agg(F.sum(good).alias(good), F.sum(n).alias(n))
+    pull = _strength(sites, F.lit(whole), good, n)
+    parts = parts.join(sites.select(site_name, ((F.col(good) + pull * whole) / (F.col(n) + pull)).alias(above)), site_name)
+    pull = _strength(parts, F.col(above), good, n)
+    rated = weighed(docs.withColumns(groups)).join(broadcast_if_bounded(parts, MAX_BROADCAST_SECTIONS), list(groups))
+    # A document's own evidence counts once, so it is taken out of its section.
+    rated = rated.withColumn("section_share", (F.col(good) - chance + pull * F.col(above)) / (F.col(n) - 1 + pull))
     odds = F.col("evidence") + _odds(F.col("section_share")) - _odds(F.lit(whole))
-    rated = weighed(docs.withColumns(groups)).join(shares, ["_site", "_section"])
     return rated.select(*docs.columns, "evidence", "section_share", (1 / (1 + F.exp(-odds))).alias("quality"))
 
 

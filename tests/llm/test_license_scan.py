@@ -54,3 +54,21 @@ def test_documents(spark, sf_dir):
         assert {*r.base_labels.split(",")} <= {*r.labels.split(","), ""} and 0 <= r.score <= 1
         assert (r.first_word, r.last_word) == ((min(w for _, w in found), max(w for _, w in found)) if found else (None, None))
         assert ("MIT License" in texts[r.doc_id]) == ("mit" in r.labels.split(","))
+
+
+def test_similar_notices_are_told_apart(spark):
+    texts = {
+        "Licensed under the BSD License.": "bsd",
+        "The album was released under the name Harbour, licensed under the usual terms.": "",
+        "Licensed under the MIT License, see below": "mit",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation": "lgpl",
+    }
+    frame = spark.createDataFrame([(k,) for k in texts], "text string").selectExpr("text AS name", "text")
+    assert {r.name: ",".join(sorted({s.label for s in r.spans})) for r in scan_licences(frame).collect()} == texts
+
+
+def test_phrase_of_one_word(spark):
+    frame = spark.createDataFrame([("a copyleft work",)], "text string")
+    assert scan_licences(frame, phrases={"copyleft": "left"}).first().phrases == [("left", 1)]
