@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from starloom import functions as SF
 from starloom.operators import quality
 from starloom.operators.quality import text_column_types
-from starloom.operators.topk import top_k_per_group
 from starloom.session import new_work_dir, use_utc
 from starloom.sources import TSV_NULL, null_markers_to_null, read_table, read_tsv_as_text, read_tsv_nulls
 
@@ -85,16 +84,10 @@ def _name_lists(crew: DataFrame, names: DataFrame, limit: int = NAMES_PER_LIST)
     first ``limit`` resolved names joined by ', ' (NULL when none resolved)."""
     people = clean(names).select("nconst", "primaryName").filter(F.col("nconst").isNotNull())
     resolved = crew_refs(crew).join(people, "nconst")
-    # The first `limit` resolved names of each list: kept per hash slice of the
-    # list positions first, then chosen among those few candidates, so a list
-    # of any length never lands in one task.
-    firsts = top_k_per_group(resolved, ["tconst", "role"], [F.col("pos").asc()], limit, ["pos"])
-    # At most `limit` names per (title, role): the gathered lists are bounded.
-    lists = firsts.groupBy("tconst", "role").agg(
-        F.array_join(
-            F.transform(F.array_sort(F.collect_list(F.struct("pos", "primaryName"))), lambda s: s["primaryName"]),
-            ", ",
-        ).alias("names")
+    # A list comes from the text of one row, so gathering it again needs no more room than that text.
+    in_order = F.array_sort(F.collect_list(F.struct("pos", "primaryName")))
+    lists = resolved.groupBy("tconst", "role").agg(
+        F.array_join(F.transform(F.slice(in_order, 1, limit), lambda s: s["primaryName"]), ", ").alias("names")
     )
     return lists.groupBy("tconst").agg(
         *[F.max(F.when(F.col("role") == role, F.col("names"))).alias(f"_{column}") for role, column in ROLES.items()]

@@ -3,8 +3,9 @@
 Tokens are maximal runs of Unicode letters, digits or apostrophes. The rule
 tagger marks a token ``NNP`` when it starts with an upper-case letter. The
 trained tagger learns, from the corpus itself, which words are capitalised
-when they are not the first word of a title, so a capitalised first word is
-a proper noun only when the word is usually capitalised elsewhere.
+when they are not the first word of a title. A capitalised word is a proper
+noun only when it is usually capitalised, so neither the start of a sentence
+nor a title that capitalises every word makes proper nouns of common words.
 """
 
 from __future__ import annotations
@@ -83,9 +84,10 @@ def train_capitalisation_model(tok: DataFrame, prior: float = 1.0) -> DataFrame:
 
 
 def model_tag(tok: DataFrame, model: DataFrame) -> DataFrame:
-    """NNP for capitalised tokens inside a title, and for a capitalised first
-    token whose word is usually capitalised elsewhere; NNPS for such a word
-    ending in 's' whose singular is a proper noun too; NN otherwise."""
+    """NNP for capitalised tokens whose word is usually capitalised inside titles;
+    NNPS for such a word ending in 's' whose singular is a proper noun too; NN
+    otherwise. A word that the model never met counts as a proper noun when it
+    is capitalised inside a title, but not as a first token."""
     m = model.select("word", "p_cap")
     singular = model.select(F.col("word").alias("_sing"), F.col("p_cap").alias("_p_sing"))
     x = (
@@ -95,8 +97,9 @@ def model_tag(tok: DataFrame, model: DataFrame) -> DataFrame:
         .join(singular, "_sing", "left")
     )
     cap = F.col("token").rlike(r"^\p{Lu}")
-    proper = cap & ((F.col("position") > 0) | (F.coalesce(F.col("p_cap"), F.lit(0.0)) >= 0.5))
-    plural = proper & F.col("word").endswith("s") & (F.coalesce(F.col("_p_sing"), F.lit(0.0)) >= 0.5) & (F.col("_sing") != F.col("word"))
+    share = F.coalesce(F.col("p_cap"), F.when(F.col("position") > 0, 1.0).otherwise(0.0))
+    proper = cap & (share > 0.5)
+    plural = proper & F.col("word").endswith("s") & (F.coalesce(F.col("_p_sing"), F.lit(0.0)) > 0.5) & (F.col("_sing") != F.col("word"))
     tag = F.when(plural, F.lit("NNPS")).when(proper, F.lit("NNP")).otherwise(F.lit("NN"))
     return x.select("post_id", "position", "token", tag.alias("tag"))
 

@@ -184,25 +184,6 @@ def fact_sales(t: dict[str, DataFrame], with_key: bool = True) -> DataFrame:
     return dense_keys(fact, li_cols, "sales_key").select("sales_key", *out)
 
 
-def fact_keys(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sales as dimension keys and amount, before any dimension is consulted.
-
-    Querying this together with the dimensions gives the same answers as the
-    written fact: the inner joins with the customer and film dimensions drop
-    sales lacking a customer, nation, region or part, as building the fact
-    does, so a query over an unwritten star does those joins only once.
-    """
-    li = lineitem.select("l_orderkey", "l_partkey", F.col("l_extendedprice").cast(MONEY).alias("sales_amount"))
-    o = orders.select("o_orderkey", "o_custkey", "o_orderdate")
-    return li.join(o, F.col("l_orderkey") == F.col("o_orderkey")).select(
-        SF.date_key("o_orderdate").alias("date_key"),
-        F.col("o_custkey").alias("customer_key"),
-        F.col("l_partkey").alias("movie_key"),
-        F.pmod(F.col("o_custkey"), F.lit(10)).cast("long").alias("store_key"),
-        "sales_amount",
-    )
-
-
 def revenue_star(
     fact: DataFrame, dates: DataFrame, customers: DataFrame, movies: DataFrame
 ) -> DataFrame:
@@ -219,6 +200,25 @@ def revenue_star(
     )
 
 
+def revenue_before_load(lineitem: DataFrame, orders: DataFrame, dates: DataFrame, customers: DataFrame, movies: DataFrame) -> DataFrame:
+    """The answer of ``revenue_star`` from the dimensions and the sales that are still to be loaded.
+
+    Month and city belong to the order, so they are looked up once per order,
+    and the title once per line, before the two large sides meet. These lookups
+    drop sales lacking a customer, nation, region or part, as loading the fact does.
+    """
+    month = dates.select(F.col("date_key").alias("_date_key"), "month")
+    bought = (
+        orders.select("o_orderkey", F.col("o_custkey").alias("customer_key"), SF.date_key("o_orderdate").alias("date_key"))
+        .join(month, F.col("date_key").eqNullSafe(F.col("_date_key")))
+        .join(customers.select("customer_key", "city"), "customer_key")
+    )
+    sold = lineitem.select("l_orderkey", F.col("l_partkey").alias("movie_key"), F.col("l_extendedprice").cast(MONEY).alias("amount")).join(
+        movies.select("movie_key", "title"), "movie_key"
+    )
+    return revenue_by(sold.join(bought, F.col("l_orderkey") == F.col("o_orderkey")), "title", "month", "city")
+
+
 # ------------------------------------------------------------ OLAP
 
 def olap_base(s: DataFrame) -> DataFrame:
@@ -402,8 +402,9 @@ def revenue_3nf_query(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def revenue_star_query(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = _t(spark, sf_dir)
-    return revenue_star(
-        fact_keys(t["lineitem"], t["orders"]),
+    return revenue_before_load(
+        t["lineitem"],
+        t["orders"],
         dim_date(None, t["orders"]),
         dim_customer(t["customer"], t["nation"], t["region"], DEFAULT_AS_OF),
         dim_movie(t["part"]),

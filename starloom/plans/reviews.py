@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from starloom import functions as SF
 from starloom.operators.graph import connected_components
 from starloom.session import new_work_dir, use_utc
-from starloom.sources import read_table
+from starloom.sources import read_quoted_csv, read_table
 
 PRODUCT_ATTRIBUTES = ["product_title", "product_group", "product_category", "product_subcategory", "product_sales_rank"]
 REVIEW_KEYS = ["customer_id", "product_id", "review_date"]
@@ -149,7 +149,7 @@ def convert_csv_to_columnar(spark: SparkSession, csv_path: str, out_path: str, c
     text_schema = T.StructType(
         [T.StructField(f.name, T.StringType() if f.name == "similar_product_ids" else f.dataType) for f in REVIEW_SCHEMA.fields]
     )
-    raw = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").schema(text_schema).csv(csv_path)
+    raw = read_quoted_csv(spark, csv_path, text_schema)
     typed = raw.withColumn("similar_product_ids", parse_brace_list("similar_product_ids"))
     typed.write.mode("overwrite").option("compression", compression).parquet(out_path)
     return spark.read.parquet(out_path)

@@ -88,6 +88,28 @@ def read_csv(
     return reader.csv(path)
 
 
+def records_span_lines(spark: SparkSession, path: str, glob: str = "*") -> bool:
+    """Whether any CSV file under ``path`` may hold a line break inside a field.
+
+    As long as every line has an even number of quotes, each starts and ends
+    outside a quoted field. Lines are counted by all tasks, a large file by many.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob).option("lineSep", "\n")
+    odd = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not files.text(path).where(odd | F.col("value").rlike(r"(?s)\r.")).isEmpty()
+
+
+def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType | str, glob: str = "*", null_value: str = "") -> DataFrame:
+    """All CSV files at any depth under ``path`` whose names match ``glob``, with headers and doubled quotes.
+
+    Files are split over tasks, unless a field holds a line break: then only a
+    reader that starts at the top of a file can tell where a record ends.
+    """
+    reader = spark.read.schema(schema).option("header", "true").option("escape", '"').option("nullValue", null_value)
+    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+    return reader.option("multiLine", records_span_lines(spark, path, glob)).csv(path)
+
+
 def read_tsv_nulls(spark: SparkSession, path: str, columns: Sequence[str], header: bool = True) -> DataFrame:
     """Tab-separated text of string columns with ``\\N`` read as NULL in every column.
 

@@ -1,5 +1,6 @@
 """Files as they are delivered: what their fields hold, and what loads keep."""
 
+from starloom import sources
 from starloom.operators.layout import create_database, lookup, write_keyed_table
 from starloom.plans import event_files, films, music
 from starloom.session import new_work_dir
@@ -49,3 +50,20 @@ def test_what_files_contribute(spark):
     events = spark.createDataFrame(data, "file_name string, sessionId long, itemInSession long, page string, song string, artist string")
     songs = spark.createDataFrame([("1", "S", "A", "a"), ("2", "S", "A", "a")], "song_id string, title string, artist_name string, artist_id string")
     assert {tuple(r) for r in event_files.file_contributions(events, songs).collect()} == {("f", 4, 3, 2, 1), ("g", 2, 2, 1, 0)}
+
+
+def test_one_csv_file_is_read_by_many_tasks_unless_fields_hold_line_breaks(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        for text, tasks in (('say ""hi"", all', 2), ("two\nlines", 1), ("old\rbreak", 1)):
+            folder = new_work_dir(spark, "csv")
+            rows = [(i, text.replace('""', '"')) for i in range(2000)]
+            frame = spark.createDataFrame(rows, "n int, t string")
+            frame.coalesce(1).write.options(header="true", escape='"', quoteAll="true").csv(folder)
+            read = sources.read_quoted_csv(spark, folder, "n int, t string")
+            assert sorted(map(tuple, read.collect())) == rows
+            assert min(read.rdd.getNumPartitions(), 2) == tasks
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -104,6 +104,15 @@ def test_trained_tagger_counts_proper_nouns(spark, sf_dir):
     assert counts.filter(~F.col("word").rlike(r"^\p{Lu}")).count() == 0
 
 
+def test_title_case_makes_no_proper_nouns_of_common_words(spark):
+    titles = ["my trip to Paris", "a trip in Paris", "one more trip", "Best Trip To Paris", "Trip home", "ask Zoe"]
+    title = F.struct(F.col("t").alias("title")).alias("data")
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(titles)], "post_id string, t string").select("post_id", title)
+    tok = posts.tokens(rows)
+    tagged = posts.model_tag(tok, posts.train_capitalisation_model(tok)).filter("tag = 'NNP'").groupBy("token").count()
+    assert {r.token: r["count"] for r in tagged.collect()} == {"Paris": 3, "Zoe": 1}
+
+
 def test_supplied_tagger_runs_in_batches(spark, tiny_dir):
     tagged = posts.tag_tokens(read_table(spark, tiny_dir, "forum_posts"), tagger=lambda ws: ["X" if w[:1].isupper() else "Y" for w in ws])
     rule = posts.tag_tokens(read_table(spark, tiny_dir, "forum_posts"))

@@ -135,3 +135,18 @@ def test_busy_day_of_one_user_is_counted_in_many_chunks(spark):
     got = running_flag_count(day, ["u"], "ts", F.col("ts") % 120_000 == 0, "n").collect()
     assert all(r.n == r.ts // 120_000 + 1 for r in got) and len(got) == 1440
     assert 86_400_000 // TEN_MINUTES_MS == 144
+
+
+def test_sales_fact_runs_each_source_join_once(spark, tiny_dir):
+    from starloom.sources import read_tables
+
+    fact = rental.fact_sales(read_tables(spark, tiny_dir, rental.SALE_TABLES))
+    fact.write.format("noop").mode("overwrite").save()
+    total = fact.agg({"sales_key": "max"})
+    total.collect()
+    ran = plan_of(total).split("Initial Plan")[0]
+    assert sorted(re.search(r"\[([a-z])_", s).group(1) for s in scans(ran)) == ["c", "l", "n", "o", "p", "r"]
+
+
+def test_crew_lists_are_cut_without_ranking(spark, sf_dir):
+    assert "Window" not in plan_of(films.resolve_crew_names_query(spark, sf_dir))
