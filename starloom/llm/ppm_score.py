@@ -12,11 +12,15 @@ anyone: each block of documents asks about its own words and sequences, and the
 parts of the vocabulary and of the trie answer. A part of the trie holds all
 sequences whose contexts end in the same two bytes, so every context of two
 bytes or more is whole in one part. Shorter contexts have at most 65,536 counts,
-which every part gets.
+which every part gets. Two bytes that are so common that they would fill a part
+alone are split by the byte before them. No more such pairs than parts can
+exist, so what follows them, 256 counts a pair at most, goes to every part too.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -30,6 +34,7 @@ from starloom.session import cut_lineage
 ORDER = 4
 END = np.uint64(0xE0D)  # stands for the end of a text among the word hashes
 _END_BYTE = 0  # ends each text, and comes before its first byte
+PAIR = np.uint64(0xFFFF)
 
 
 def _sequences(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -57,13 +62,25 @@ class ByteTrie:
 
     With ``pairs``, the counts of every two bytes in a row, ``sequences`` may be
     a part of all, as long as it is whole for each two bytes that end a context.
+    For two bytes that begin some of ``triples``, the counts of three bytes in a
+    row, it need only be whole for each three bytes that end a context.
     """
 
-    def __init__(self, sequences: np.ndarray, counts: np.ndarray, pairs: tuple[np.ndarray, np.ndarray] | None = None):
+    def __init__(
+        self,
+        sequences: np.ndarray,
+        counts: np.ndarray,
+        pairs: tuple[np.ndarray, np.ndarray] | None = None,
+        triples: tuple[np.ndarray, np.ndarray] | None = None,
+    ):
         keys, values = [], []
         self.context_keys, self.stay, self.escape, self.parent_total, self.parent_escape = [], [], [], [], []
         seen = np.zeros(0, np.uint64), np.zeros(0, np.int64)  # the contexts' bytes one order above, for exclusion
         for order in range(ORDER, -1, -1):
+            if order == 2 and triples:
+                own = ~np.isin(sequences >> np.uint64(8) & PAIR, triples[0] >> np.uint64(8))
+                sequences = np.append(sequences[own] & np.uint64(0xFFFFFF), triples[0])
+                counts = np.append(counts[own], triples[1])
             if order == 1 and pairs:
                 sequences, counts = pairs
             tail, count = _sum_by_key(sequences & np.uint64((1 << 8 * (order + 1)) - 1), counts)
@@ -131,6 +148,23 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return np.insert(hash_spans(data, starts, ends), words[1:], END), words + np.arange(len(words))
 
 
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each two bytes follow each other in the texts of a task, ends included."""
+    times = np.zeros(1 << 16, np.int64)
+    for batch in batches:
+        for _, _, data, offsets in text_chunks(batch["text"]):
+            bytes_ = np.insert(LOWER[data], offsets[1:], _END_BYTE).astype(np.int64)
+            times += np.bincount(np.append(_END_BYTE, bytes_[:-1]) << 8 | bytes_, minlength=1 << 16)
+    seen = np.flatnonzero(times)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(times[seen])], names=["pair", "times"])
+
+
+def _common_contexts(pairs: np.ndarray, times: np.ndarray, parts: int) -> np.ndarray:
+    """For every two bytes, whether what follows them is more than an even share of ``parts``."""
+    before = np.bincount(np.where(pairs & 0xFF == _END_BYTE, 0, pairs), times, 1 << 16)  # all texts start after two ends
+    return before * parts > times.sum()
+
+
 def _spread(sequences: np.ndarray) -> np.ndarray:
     """Distinct keys for distinct sequences, spread over a table."""
     keys = sequences * np.uint64(0x9E3779B97F4A7C15)
@@ -153,6 +187,11 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     texts = docs.select(F.col(key).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text"), held_out(F.col(key)).alias("held_out"))
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("_id", "text"), F.lit(buckets)).cast("int"))
 
+    followed = blocks.filter(~F.col("held_out")).select("text").mapInArrow(_count_pairs, "pair long, times long")
+    followed = followed.groupBy("pair").agg(F.sum("times").alias("times")).toArrow()  # 65,536 rows at most
+    pair_keys, pair_times = (followed[c].to_numpy() for c in ("pair", "times"))
+    common = _common_contexts(pair_keys, pair_times, buckets)
+
     def ask(table: pa.Table) -> pa.Table:
         """The distinct words and byte sequences of a block, and how often they occur in its training texts."""
         training = table["held_out"].to_numpy() == 0
@@ -167,35 +206,43 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
         parts = []
         for of_bytes, pieces in enumerate(found):
             keys, times = _sum_by_key(*(np.concatenate(x) for x in zip(*pieces, strict=True)))
-            together = mix(keys >> np.uint64(8) & np.uint64(0xFFFF)) if of_bytes else keys
+            together = keys
+            if of_bytes:
+                context = keys >> np.uint64(8) & PAIR
+                together = mix(np.where(common[context], keys >> np.uint64(8) & np.uint64(0xFFFFFF) | np.uint64(1 << 24), context))
             for part in scatter(together, buckets, ["keys", "times"], [keys, times]):
                 same = {"block": pa.array([table["block"][0].as_py()] * len(part), pa.int32()), "of_bytes": [bool(of_bytes)] * len(part)}
                 parts.append(pa.table({"bucket": part["bucket"], **same, "keys": part["keys"], "times": part["times"]}))
         return pa.concat_tables(parts)
 
     def total(table: pa.Table) -> pa.Table:
-        """Counts of two bytes in a row, or with a NULL pair those of all words and of distinct ones."""
+        """Counts of what follows common pairs of bytes, or with a NULL triple those of all words and of distinct ones."""
         keys, times = _sum_by_key(gather(table["keys"], np.uint64), gather(table["times"], np.int64))
         keys, times = keys[times > 0], times[times > 0]
         if not table["of_bytes"][0].as_py():
-            return pa.table({"pair": pa.array([None], pa.int32()), "times": [int(times.sum())], "distinct": [len(keys)]})
-        keys, times = _sum_by_key(keys & np.uint64(0xFFFF), times)
-        return pa.table({"pair": keys.astype(np.int32), "times": times, "distinct": np.zeros(len(keys), np.int64)})
+            return pa.table({"triple": pa.array([None], pa.int64()), "times": [int(times.sum())], "distinct": [len(keys)]})
+        split = common[keys >> np.uint64(8) & PAIR]
+        keys, times = _sum_by_key(keys[split] & np.uint64(0xFFFFFF), times[split])
+        return pa.table({"triple": keys.astype(np.int64), "times": times, "distinct": np.zeros(len(keys), np.int64)})
 
     asked = cut_lineage(blocks.groupBy("block").applyInArrow(ask, "bucket int, block int, of_bytes boolean, keys binary, times binary"))
     asked_parts = asked.groupBy("bucket", "of_bytes")
-    sums = asked_parts.applyInArrow(total, "pair int, times long, distinct long").groupBy("pair").agg(F.sum("times").alias("times"), F.sum("distinct").alias("distinct")).collect()
-    train_tokens, distinct = (sum(r[c] for r in sums if r["pair"] is None) for c in ("times", "distinct"))
-    followed = [(r["pair"], r["times"]) for r in sums if r["pair"] is not None]
-    pairs = spark.sparkContext.broadcast((np.array([p for p, _ in followed], np.uint64), np.array([n for _, n in followed], np.int64)))
+    sums = asked_parts.applyInArrow(total, "triple long, times long, distinct long").groupBy("triple")
+    sums = sums.agg(F.sum("times").alias("times"), F.sum("distinct").alias("distinct")).toArrow()  # 256 rows a bucket at most
+    of_words = sums.filter(sums["triple"].is_null())
+    train_tokens, distinct = (pc.sum(of_words[c]).as_py() or 0 for c in ("times", "distinct"))
+    after = sums.filter(sums["triple"].is_valid())
+    short = spark.sparkContext.broadcast(
+        ((pair_keys.astype(np.uint64), pair_times), (after["triple"].to_numpy().astype(np.uint64), after["times"].to_numpy()))
+    )
 
     def answer(table: pa.Table) -> pa.Table:
         """The training counts of the words asked for, or the log probabilities of the sequences."""
         keys = gather(table["keys"], np.uint64)
         known, values = _sum_by_key(keys, gather(table["times"], np.int64))
         if table["of_bytes"][0].as_py():
-            seen = values > 0
-            values = ByteTrie(known[seen], values[seen], pairs.value).log10(known) if len(pairs.value[0]) else np.full(len(known), -np.log10(256))
+            seen, (pairs, triples) = values > 0, short.value
+            values = ByteTrie(known[seen], values[seen], pairs, triples).log10(known) if len(pairs[0]) else np.full(len(known), -np.log10(256))
         values = values[np.searchsorted(known, keys)]
         end = np.cumsum([len(k) // 8 for k in table["keys"].to_pylist()])
         cut = [v.tobytes() for v in np.split(values, end[:-1])]

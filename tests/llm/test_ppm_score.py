@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from starloom.llm.ppm_score import ORDER, ByteTrie, _sequences, score_texts, text_scores_query
+from starloom.llm.ppm_score import ORDER, PAIR, ByteTrie, _common_contexts, _sequences, score_texts, text_scores_query
 
 
 def plain_ppm(training, text):
@@ -103,6 +103,17 @@ def test_bytes_spread_over_rare_contexts_keep_their_counts(spark):
     assert got.held_out and got.score == pytest.approx(plain_ppm(training, b"nnnnq line qv"))
 
 
+def test_common_pairs_are_split_and_score_the_same(spark):
+    random.seed(7)
+    rows = [(k, "".join(random.choices("abc", [6, 3, 1], k=random.randrange(1, 30)))) for k in range(300)] + [(300, "abxba"), (301, "xabab")]
+    training = [t.encode() for k, t in rows if zlib.crc32(str(k).encode()) % 7 != 2]
+    pairs, times = np.unique(np.concatenate([_sequences(np.frombuffer(t, np.uint8), np.array([0, len(t)])) & PAIR for t in training]), return_counts=True)
+    common = np.flatnonzero(_common_contexts(pairs.astype(np.int64), times, 8))
+    assert int.from_bytes(b"aa", "big") in common and 0 < len(common) < 8
+    for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r.score == pytest.approx(plain_ppm(training, dict(rows)[r.doc_id].encode()))
+
+
 def test_held_out_documents_take_under_three_bits_a_byte(spark, sf_dir):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf_dir}/documents.parquet").collect()]
     got = text_scores_query(spark, sf_dir).collect()
