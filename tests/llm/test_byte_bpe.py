@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 
@@ -6,7 +7,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from starloom.llm.byte_bpe import ByteBpe, encode_texts, vocabulary_path
+from starloom.llm.byte_bpe import ByteBpe, encode_texts, token_digests_query, vocabulary_path
 from starloom.llm.text_arrays import text_chunks
 
 # Texts made up for the test: endings, blanks, other scripts, marks and special tokens.
@@ -49,3 +50,14 @@ def test_column_with_nulls_repeats_and_clashing_names(spark, library):
     ids = library.encode("it's so", add_special_tokens=False).ids
     assert [tuple(r) for r in out] == [(None, [], ""), (1, ids, "it's so"), (1, ids, "it's so"), (3, [], "")]
     assert encode_texts(docs.limit(0), vocabulary_path()).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf_dir", "odd_dir"])
+def test_digests_of_documents_equal_the_library(spark, library, tables, request):
+    folder = request.getfixturevalue(tables)
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = []
+    for r in spark.read.parquet(f"{folder}/documents.parquet").collect():
+        ids = library.encode(r.text or "", add_special_tokens=False).ids
+        expected.append((r.doc_id, len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False))))
+    assert sorted(map(tuple, token_digests_query(spark, folder).collect()), key=repr) == sorted(expected, key=repr)

@@ -1,6 +1,10 @@
 import hashlib
+import re
+from collections import Counter
 
-from starloom.llm.imatch import edited_fingerprints, edited_fingerprints_query
+import pytest
+
+from starloom.llm.imatch import Band, band_lexicon, edited_fingerprints, edited_fingerprints_query
 
 
 def edited_texts(rows):
@@ -42,3 +46,27 @@ def test_documents(spark, sf_dir):
     out = out.collect()
     check(rows, out)
     assert sum(r.near_edited > r.near_next for r in out) > 0.9 * len(out)
+
+
+def test_likeness_equals_that_of_plain_term_sets(spark, tiny_dir):
+    docs, band = spark.read.parquet(f"{tiny_dir}/documents.parquet"), Band()
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    terms = lambda text: {"", *re.split(r"[ \t-\r]+", text.lower())}
+    frequency = Counter(t for text in texts.values() for t in terms(text))
+    codes = {r.term: r.code for r in band_lexicon(docs, len(texts), band).collect()}
+    assert set(codes) == {t for t, n in frequency.items() if t == "" or band.lowest * len(texts) <= n <= band.highest * len(texts)}
+
+    def parts(text):
+        own = terms(text)
+        sets = [frozenset(t for t in own if codes.get(t, 0) >> bit & 1) for bit in range(band.chains * band.levels)]
+        return sets if any(sets[: band.chains]) else [frozenset(own), *sets[1:]]
+
+    def likeness(a, b):
+        pairs = [(x, y) for x, y in zip(parts(a), parts(b), strict=True) if x or y]
+        return sum(x == y for x, y in pairs) / max(len(pairs), 1)
+
+    edited, down = edited_texts(list(texts.items())), sorted(texts, reverse=True)
+    after = dict(zip(down, [*down[1:], down[0]], strict=True))
+    for r in edited_fingerprints(docs, band).collect():
+        assert r.near_edited == pytest.approx(likeness(texts[r.doc_id], edited[r.doc_id]))
+        assert r.near_next == pytest.approx(likeness(texts[r.doc_id], texts[after[r.doc_id]]))

@@ -1,4 +1,8 @@
+import math
 import random
+from collections import defaultdict
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -45,3 +49,37 @@ def test_sites_draw_sparse_sections_towards_them(spark):
 def test_documents(spark, sf_dir):
     rated = site_quality_query(spark, sf_dir)
     assert rated.count() == spark.read.parquet(f"{sf_dir}/documents.parquet").count()
+
+
+def plain_shares(rows):
+    """Shares of good documents in the other documents of each one's section, drawn to the site's and the table's."""
+    chance = [1 / (1 + math.exp(-r.evidence)) for r in rows]
+    whole = sum(chance) / len(chance)
+
+    def totals(name):
+        found = defaultdict(lambda: [0.0, 0])
+        for r, c in zip(rows, chance, strict=True):
+            found[name(r)][0] += c
+            found[name(r)][1] += 1
+        return found
+
+    def pull(groups, above):
+        inside = sum(n * above(g) * (1 - above(g)) for g, (_, n) in groups.items()) / len(rows)
+        between = sum(n * (good / n - above(g)) ** 2 for g, (good, n) in groups.items()) / len(rows)
+        return min(max(inside / max(between - inside * len(groups) / len(rows), 1e-9) - 1, 1), 1e6)
+
+    sites, sections = totals(lambda r: r.source), totals(lambda r: (r.source, r.lang))
+    k = pull(sites, lambda _: whole)
+    drawn = {s: (good + k * whole) / (n + k) for s, (good, n) in sites.items()}
+    k = pull(sections, lambda g: drawn[g[0]])
+    of = lambda r, c: (sections[r.source, r.lang][0] - c + k * drawn[r.source]) / (sections[r.source, r.lang][1] - 1 + k)
+    return whole, [of(r, c) for r, c in zip(rows, chance, strict=True)]
+
+
+def test_shares_equal_the_plain_formula(spark, sf_dir):
+    rows = site_quality_query(spark, sf_dir).collect()
+    whole, shares = plain_shares(rows)
+    odds = lambda share: math.log(min(max(share, 0.001), 0.999) / (1 - min(max(share, 0.001), 0.999)))
+    for r, share in zip(rows, shares, strict=True):
+        assert r.section_share == pytest.approx(share)
+        assert r.quality == pytest.approx(1 / (1 + math.exp(-(r.evidence + odds(share) - odds(whole)))), abs=1e-9)

@@ -1,3 +1,4 @@
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -55,3 +56,20 @@ def test_documents_leave_little_padding(spark, sf_dir):
     tokens, sequences = pieces.selectExpr("sum(length)", "count(distinct sequence_id)").first()
     assert tokens >= 0.99 * 2048 * sequences
     assert pieces.where("start = 0").count() == spark.read.parquet(f"{sf_dir}/documents.parquet").count()
+
+
+def test_pieces_hold_the_ids_of_whole_documents(spark, tiny_dir):
+    library = Tokenizer.from_file(vocabulary_path())
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{tiny_dir}/documents.parquet").collect()}
+    ids = {k: np.array([*library.encode(t, add_special_tokens=False).ids, 1], "<u4") for k, t in texts.items()}
+    pieces = packed_documents_query(spark, tiny_dir).collect()
+    covered, filled = defaultdict(int), defaultdict(int)
+    for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
+        assert p.start == covered[p.doc_id] and p.length > 0 and p.doc_tokens == len(ids[p.doc_id])
+        assert p.ids_crc32 == zlib.crc32(ids[p.doc_id][p.start : p.start + p.length].tobytes())
+        covered[p.doc_id] += p.length
+    assert covered == {k: len(i) for k, i in ids.items()}
+    for p in sorted(pieces, key=lambda p: (p.sequence_id, p.offset)):
+        assert p.offset == filled[p.sequence_id]
+        filled[p.sequence_id] += p.length
+    assert max(filled.values()) <= 2048
