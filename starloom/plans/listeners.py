@@ -52,6 +52,26 @@ def client_versions(events: DataFrame) -> DataFrame:
     )
 
 
+def cohort_activity(events: DataFrame) -> DataFrame:
+    """How much of each registration month's listeners is active in each ISO week (Monday, UTC).
+
+    A listener belongs to the month of their earliest registration; those
+    without one are left out. ``cohort_users`` are all listeners of the month
+    that the events know. Weeks without an active one have no row. Only the
+    weeks of a user, not their events, are looked at together."""
+    week = F.date_trunc("week", SF.epoch_ms_to_date("ts").cast("timestamp")).cast("date")
+    weeks = events.where("userId <> ''").groupBy("userId", week.alias("week")).agg(F.min(F.col("registration").cast("long")).alias("_since"))
+    user = Window.partitionBy("userId")
+    placed = weeks.select(
+        "week",
+        F.trunc(SF.epoch_ms_to_date(F.min("_since").over(user)), "month").alias("cohort"),
+        (F.row_number().over(user.orderBy("week")) == 1).alias("_first"),
+    )
+    active = placed.where("cohort IS NOT NULL").groupBy("cohort", "week").agg(F.count("*").alias("active_users"), F.count_if("_first").alias("_new"))
+    total = F.sum("_new").over(Window.partitionBy("cohort"))
+    return active.select("cohort", "week", "active_users", total.alias("cohort_users"), (F.col("active_users") / total).alias("share"))
+
+
 # ------------------------------------------------------------ queries over a table folder
 
 def _events(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,6 +87,10 @@ def client_versions_query(spark, sf_dir):
     return client_versions(_events(spark, sf_dir))
 
 
+def cohort_activity_query(spark, sf_dir):
+    return cohort_activity(_events(spark, sf_dir))
+
+
 # ------------------------------------------------------------ SQL stating the expected answers (DuckDB)
 
 LEVEL_PERIODS_SQL = """
@@ -91,3 +115,13 @@ SELECT {", ".join(f"{_version(name)} AS {c}" for c, name in CLIENT_PRODUCTS.item
 FROM (SELECT DISTINCT sessionId, itemInSession, userId, userAgent FROM listen_events WHERE userAgent IS NOT NULL)
 GROUP BY 1, 2, 3, 4
 """
+
+ACTIVITY_BY_REGISTRATION_MONTH_SQL = """
+WITH days AS (SELECT userId, registration, DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS day FROM listen_events WHERE userId <> ''),
+joined AS (SELECT userId, CAST(date_trunc('month', DATE '1970-01-01' + CAST(floor(min(registration) / 86400000) AS INTEGER)) AS DATE) AS cohort
+           FROM days GROUP BY userId HAVING min(registration) IS NOT NULL),
+sizes AS (SELECT cohort, COUNT(*) AS cohort_users FROM joined GROUP BY cohort)
+SELECT cohort, CAST(date_trunc('week', day) AS DATE) AS week, COUNT(DISTINCT userId) AS active_users, cohort_users,
+       COUNT(DISTINCT userId) / cohort_users AS share
+FROM days JOIN joined USING (userId) JOIN sizes USING (cohort) GROUP BY cohort, 2, cohort_users
+"""

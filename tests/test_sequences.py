@@ -16,6 +16,7 @@ CASES = [
     (weblog.visits_query, weblog.HOST_VISITS_SQL),
     (listeners.level_history_query, listeners.LEVEL_PERIODS_SQL),
     (listeners.client_versions_query, listeners.CLIENT_VERSIONS_SQL),
+    (listeners.cohort_activity_query, listeners.ACTIVITY_BY_REGISTRATION_MONTH_SQL),
     (matching.unmatched_plays_query, matching.UNMATCHED_SONGS_SQL),
 ]
 
@@ -107,3 +108,11 @@ def test_table_of_moves_is_replaced(spark):
     first = bikes.refresh_relocations(trips, table).collect()
     assert [(r.next_trip_id, r.moved_from, r.moved_to, r.left_at, r.found_at) for r in first] == [(2, 11, 12, time(2), time(3))]
     assert bikes.refresh_relocations(trips.where("trip_id > 1"), table).count() == 0 and spark.table(table).count() == 0
+
+
+def test_cohort_is_the_month_of_the_earliest_registration(spark):
+    day = 86_400_000
+    rows = [("a", 0, 40.0 * day), ("a", day, 3.0 * day), ("a", 9 * day, None), ("b", 9 * day, 30.0 * day), ("c", 0, None), ("", 0, 1.0), ("d", 0, 31.0 * day)]
+    events = spark.createDataFrame(rows, "userId string, ts long, registration double")
+    got = sorted((str(r.cohort), str(r.week), r.active_users, r.cohort_users, r.share) for r in listeners.cohort_activity(events).collect())
+    assert got == [("1970-01-01", "1969-12-29", 1, 2, 0.5), ("1970-01-01", "1970-01-05", 2, 2, 1.0), ("1970-02-01", "1969-12-29", 1, 1, 1.0)]
