@@ -87,11 +87,13 @@ def _logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", max_labelled: int = MAX_LABELLED) -> Model | None:
+def fit(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", max_labelled: int = MAX_LABELLED, max_words: int = MAX_TELLING_WORDS
+) -> Model | None:
     """Fit on up to ``max_labelled`` labelled documents; None if they are all good or all bad.
 
     A document is good if its ``quality`` is 1 and its ``toxic`` is not, in all of its labels. One half
-    of the sample finds the telling words, the other half weighs the features.
+    of the sample finds the telling words, the ``max_words`` surest ones, and the other half weighs the features.
     """
     good = ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int")
     known = labels.where("quality IS NOT NULL").select(F.col(key).alias("_id"), good.alias("good"))
@@ -120,7 +122,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     n, share = F.col("bad") + F.col("good"), totals[0] / (totals[0] + totals[1])
     surprise = lambda seen, expected: F.when(seen > 0, 2 * seen * F.log(seen / (n * expected))).otherwise(0.0)
     sure = surprise(F.col("bad"), share) + surprise(F.col("good"), 1 - share)  # likelihood ratio against no difference
-    top = counts.select("word", odds.alias("odds"), sure.alias("sure")).where(F.col("sure") >= LEAST_SURPRISE).orderBy(F.desc("sure"), "word").limit(MAX_TELLING_WORDS).collect()
+    top = counts.select("word", odds.alias("odds"), sure.alias("sure")).where(F.col("sure") >= LEAST_SURPRISE).orderBy(F.desc("sure"), "word").limit(max_words).collect()
     telling = np.array([r.word for r in top], np.int64).view(np.uint64)
     order = np.argsort(telling)
     telling, value = telling[order], np.array([r.odds for r in top])[order]
