@@ -9,6 +9,8 @@ Places at the far side of the date line or near a pole need no special care.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,12 +51,13 @@ def nearest_sites(places: DataFrame, sites: DataFrame) -> DataFrame:
     """
     at = sites.select("id", F.col("latitude").alias("_lat"), F.col("longitude").alias("_lon")).withColumn("_site", _on_sphere("_lat", "_lon"))
     left = places.select("latitude", "longitude").distinct().withColumn("_place", _on_sphere("latitude", "longitude"))
-    left = left.withColumn("_in", F.lit(0))
+    # The cubes of width 1 that a unit sphere can touch.
+    top = F.array(*[F.struct(*[F.lit(n).cast("long").alias(a) for n, a in zip(corner, _AXES, strict=True)]) for corner in product((-1, 0, 1), repeat=3)])
+    left = left.withColumn("_in", F.explode(top))
     place = Window.partitionBy("latitude", "longitude")
-    for level in range(LEVELS):
+    for level in range(1, LEVELS):
         width = 4.0**-level
-        above = _cube("_site", level - 1) if level else F.lit(0)
-        cubes = at.groupBy(_cube("_site", level).alias("_cube"), above.alias("_above")).agg(F.min("_site").alias("_one"))
+        cubes = at.groupBy(_cube("_site", level).alias("_cube"), _cube("_site", level - 1).alias("_above")).agg(F.min("_site").alias("_one"))
         if level < _SMALL_LEVELS:
             cubes = F.broadcast(cubes)
         outside = [F.greatest(F.abs(F.col(f"_place.{a}") - (F.col(f"_cube.{a}") + 0.5) * width) - width / 2, F.lit(0.0)) for a in _AXES]
