@@ -36,9 +36,10 @@ _FEATURE_BITS = 44
 _RETRIES = 24
 #: Tries to split the domain without its common shingles before all of it is used.
 _WITHOUT_COMMON = 2
-#: Distinct texts looked at to learn which shingles are common, and how many of them must have one.
-COMMON_SAMPLE = 20_000
+#: A shingle is common if at least so many texts have it.
 COMMON_TEXTS = 10
+#: Common shingles are marked in a table of 2 ** 26 bits: a row for each value of their low bits, a bit for each value of the next ones.
+_MARK_ROWS, _MARK_BITS = 1 << 12, 1 << 14
 _ODD = np.uint64(0x9FB21C651E98DF25)
 
 
@@ -218,29 +219,46 @@ def linked_sets(features: list[np.ndarray], copies: np.ndarray, percent: int, sp
     return first, near @ copies
 
 
-def common_shingles(texts: DataFrame, width: int, distinct_texts: int) -> np.ndarray:
-    """Hashes of shingles that stand in many of the ``distinct_texts``, sorted.
+def common_shingles(texts: DataFrame, width: int) -> np.ndarray:
+    """Marks of the shingles that stand in ``COMMON_TEXTS`` or more of all texts, for :func:`common_among`.
 
-    They are learnt from about ``COMMON_SAMPLE`` texts. That only decides what
-    signatures are made of, never which texts are linked, and bounds the result:
-    all of these texts' shingles hold it ``COMMON_TEXTS`` times.
+    Every text counts, so a shingle stays common however many texts are added.
+    The marks take 8 MB at most. A few other shingles share their bits; that
+    only decides what signatures are made of, never which texts are linked.
     """
     buckets = bucket_count(texts.sparkSession)
-    one_in = max(1, distinct_texts // COMMON_SAMPLE)
-    some = texts.where(F.pmod("text_hash", F.lit(one_in)) == 0).dropDuplicates(["text_hash"]).select("_text")
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_chunks(batch.column("_text")):
                 features, _ = shingle_sets(data, offsets, width)
-                yield from scatter(features, buckets, ["features"], [features])
+                # The row of a shingle is known from its bucket; 32 bits are left to send.
+                yield from scatter(features % _MARK_ROWS, _MARK_ROWS, ["rest"], [(features // _MARK_ROWS).astype(np.uint32)])
 
     def frequent(table: pa.Table) -> pa.Table:
-        features, count = np.unique(gather(table["features"], np.uint64), return_counts=True)
-        return pa.table({"feature": features[count >= COMMON_TEXTS].view(np.int64)})
-
-    found = some.mapInArrow(shingles, "bucket int, features binary").groupBy("bucket").applyInArrow(frequent, "feature long")
-    return np.sort(found.toArrow()["feature"].to_numpy().view(np.uint64))
+        held, row = table["rest"].to_pylist(), table["bucket"].to_numpy().astype(np.uint64)
+        rest = np.frombuffer(b"".join(held), np.uint32)
+        both = np.sort(np.repeat(row, [len(x) // 4 for x in held]) << np.uint64(32) | rest)
+        often = both[COMMON_TEXTS - 1 :]
+        often = np.unique(often[often == both[: len(often)]])
+        rows, place = np.unique(often >> np.uint64(32), return_inverse=True)
+        bits = np.zeros((len(rows), _MARK_BITS), bool)
+        bits[place, often % _MARK_BITS] = True
+        return pa.table({"row": rows.astype(np.int32), "marks": pa.array([x.tobytes() for x in np.packbits(bits, axis=1, bitorder="little")], pa.binary())})
+
+    sent = texts.select("_text").mapInArrow(shingles, "bucket int, rest binary")
+    found = sent.groupBy(F.pmod("bucket", F.lit(buckets)).alias("_task")).applyInArrow(frequent, "row int, marks binary").toArrow()
+    marks = np.zeros((_MARK_ROWS, _MARK_BITS // 8), np.uint8)
+    for row, bits in zip(found["row"].to_pylist(), found["marks"].to_pylist(), strict=True):
+        marks[row] = np.frombuffer(bits, np.uint8)
+    return marks
+
+
+def common_among(features: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Those of ``features`` that :func:`common_shingles` has marked, sorted."""
+    place = features // _MARK_ROWS % _MARK_BITS
+    has = marks[features % _MARK_ROWS, place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+    return np.unique(features[has == 1])
 
 
 def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -270,7 +288,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
         for batch in batches:
             for _, _, data, offsets in text_chunks(batch.column("_text")):
                 features, begins = shingle_sets(data, offsets, width)
-                keys, owner = signatures(features, begins, percent, common.value)
+                keys, owner = signatures(features, begins, percent, common_among(features, common.value))
                 nodes = set_ids(features, begins)[owner]
                 keys, nodes, a, b = joined(keys, nodes)
                 for near, found in ((0, scatter(keys, buckets, ["keys", "nodes"], [keys, nodes])), (1, scatter(a, buckets, ["keys", "nodes"], [a, b]))):
@@ -287,7 +305,7 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", widt
 
     described = texts.mapInArrow(describe, f"_id {texts.schema['_id'].dataType.simpleString()}, text_hash long, n_shingles long, node long")
     described = cut_lineage(described)
-    common = spark.sparkContext.broadcast(common_shingles(texts, width, described.select("text_hash").distinct().count()))
+    common = spark.sparkContext.broadcast(common_shingles(texts, width))
     packed = texts.select("_text").mapInArrow(sign, "bucket int, keys binary, nodes binary, places binary, wide boolean, near int")
     maybe = cut_lineage(packed.groupBy("bucket").applyInArrow(meet, "src long, dst long"))
     clusters = connected_components(maybe.select(F.explode(F.array("src", "dst")).alias("id")), maybe)

@@ -3,9 +3,10 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import jaccard_join
-from starloom.llm.jaccard_join import drop_similar, joined, shingle_sets, signatures, similar_documents_query, similar_texts
+from starloom.llm.jaccard_join import common_among, common_shingles, drop_similar, joined, shingle_sets, signatures, similar_documents_query, similar_texts
 from starloom.llm.text_arrays import text_chunks
 
 
@@ -107,3 +108,13 @@ def test_shared_notice_does_not_bring_strangers_together():
     begins = np.append(0, np.cumsum([len(s) for s in sets]))
     moved = lambda common: len(joined(*[x.astype(np.uint64) for x in signatures(np.concatenate(sets), begins, 80, common)])[2])
     assert moved(None) > 30 and moved(notice) == 0
+
+
+def test_common_shingles_are_counted_over_all_texts(spark):
+    own = F.concat_ws(" ", *[F.concat(F.lit(c), "id") for c in "abc"])
+    notice = F.when(F.col("id") % 5000 == 7, " all rights reserved").when(F.col("id") % 10_000 == 8, " some rights reserved").otherwise("")
+    texts = spark.range(60_000).select(F.concat(own, notice).alias("_text"))  # 12 texts have the first notice, 6 the second
+    of = lambda text: shingle_sets(*[x for x in text_chunks(pa.array([text]))][0][2:], 3)[0]
+    marks = common_shingles(texts, 3)
+    assert common_among(of("All rights reserved"), marks).tolist() == of("all rights reserved").tolist()
+    assert not len(common_among(of("some rights reserved"), marks)) and not len(common_among(of("a5 b5 c5"), marks))
