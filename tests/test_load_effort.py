@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import loads
 from starloom.plans import event_files
-from starloom.sources import read_text_spread
+from starloom.sources import read_text_spread, write_many_folders
 
 
 def test_event_days_are_loaded_without_moving_rows(spark, tmp_path, monkeypatch):
@@ -41,3 +41,18 @@ def test_lines_of_one_compressed_file_are_spread_without_sorting(spark, tmp_path
     spread = read_text_spread(spark, str(tmp_path / "log.gz"), 4)
     assert spread.rdd.getNumPartitions() == 4 and sorted(r.value for r in spread.collect()) == sorted(lines)
     assert "RoundRobin" not in spread._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_small_folders_are_dealt_out_and_read_back(spark, tmp_path):
+    values = ["", None, "a/b", "é=1", "50%", "x y", "[^]", "AR0"]  # made up to need escaping
+    rows = spark.range(400).select("id", (F.col("id") % 7).alias("year"), F.get(F.array(*map(F.lit, values)), (F.col("id") % 8).cast("int")).alias("artist"))
+    write_many_folders(rows, str(tmp_path / "many"), ["year", "artist"])
+    write_many_folders(rows.where("id >= 40"), str(tmp_path / "many"), ["year", "artist"])  # replaces all of the first
+    rows.where("id >= 40").write.partitionBy("year", "artist").parquet(str(tmp_path / "plain"))
+    many, plain = [spark.read.parquet(str(tmp_path / name)) for name in ("many", "plain")]
+    assert many.schema == plain.schema
+    assert sorted(map(str, many.collect())) == sorted(map(str, plain.collect()))
+    folders = lambda name: {str(f.parent.relative_to(tmp_path / name)) for f in (tmp_path / name).rglob("part-*.parquet")}
+    assert folders("many") == folders("plain")
+    writers = {f.name for f in (tmp_path / "many").rglob("part-*.parquet")}
+    assert len(writers) > 1  # few bytes, yet several tasks
