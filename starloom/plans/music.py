@@ -33,7 +33,7 @@ from starloom.operators.loads import (
 )
 from starloom.operators.topk import top_k_per_group
 from starloom.operators.windows import running_flag_count
-from starloom.session import new_work_dir, use_utc
+from starloom.session import cut_lineage, new_work_dir, use_utc
 from starloom.sources import read_table, rebalance, write_many_folders
 
 PLAY_PAGE = "NextSong"
@@ -744,8 +744,7 @@ def keyed_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, base:
     duplicate play keys. Each run writes new versions; returns the last paths."""
     paths: dict[str, str | None] = {"songs": None, "artists": None, "users": None, "time": None, "songplays": None}
     song_rows = songs_once(catalog).select("song_id", "title", "artist_id", "year", "duration")
-    user_summary = user_summaries(events)
-    play_rows = songplays_first_match(events, catalog, "title_artist_duration")
+    user_summary = cut_lineage(user_summaries(events))  # a row per user, which every run merges
     starts = plays(events).select(start_time().alias("start_time")).distinct().select("start_time", *time_parts())
     for run in range(runs):
         def current(name, like):
@@ -757,9 +756,14 @@ def keyed_load(spark: SparkSession, events: DataFrame, catalog: DataFrame, base:
         artists = insert_ignore(current("artists", arts), arts, ["artist_id"], ARTIST_ORDER)
         users = merge_first_last(current("users", user_summary), user_summary, ["user_id"])
         time = current("time", starts).unionByName(starts).distinct()
-        old_plays = current("songplays", play_rows)
-        fresh = play_rows.join(old_plays.select("session_id", "item_in_session"), ["session_id", "item_in_session"], "left_anti")
-        songplays = old_plays.unionByName(fresh)
+        # Known plays are left out before songs are looked up, so a rerun moves each event once.
+        fresh, songplays = events, None
+        if paths["songplays"]:
+            songplays = spark.read.parquet(paths["songplays"])
+            stored = songplays.select(F.col("session_id").alias("sessionId"), F.col("item_in_session").alias("itemInSession"))
+            fresh = events.join(stored, EVENT_KEY, "left_anti")
+        matched = songplays_first_match(fresh, catalog, "title_artist_duration")
+        songplays = songplays.unionByName(matched) if songplays else matched
         for name, df in [("songs", songs), ("artists", artists), ("users", users), ("time", time), ("songplays", songplays)]:
             paths[name] = write_version(df, f"{base}/{name}", run)
     return {k: v for k, v in paths.items() if v}

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from starloom.operators import loads
-from starloom.plans import event_files
+from starloom.plans import event_files, music
 from starloom.sources import read_text_spread, write_many_folders
 
 
@@ -56,3 +56,24 @@ def test_many_small_folders_are_dealt_out_and_read_back(spark, tmp_path):
     assert folders("many") == folders("plain")
     writers = {f.name for f in (tmp_path / "many").rglob("part-*.parquet")}
     assert len(writers) > 1  # few bytes, yet several tasks
+
+
+SONGS = [("S1", 1, "A1", None, None, "", "Kel", "Mir", 2.5, 1990)]
+
+
+def _play(session, item):
+    return {"sessionId": session, "itemInSession": item, "ts": 1541000000000 + item, "page": "NextSong", "userId": "7", "song": "Mir", "artist": "Kel", "length": 2.5}
+
+
+def test_second_load_looks_up_no_song_for_known_plays(spark, tmp_path, monkeypatch):
+    looked_up, match = [], music.songplays_first_match
+
+    def counted(events, *rest):
+        looked_up.append(events.count())
+        return match(events, *rest)
+
+    monkeypatch.setattr(music, "songplays_first_match", counted)
+    events = spark.createDataFrame([_play(1, k) for k in range(5)], music.EVENT_SCHEMA)
+    paths = music.keyed_load(spark, events, spark.createDataFrame(SONGS, music.SONG_SCHEMA), str(tmp_path / "load"))
+    assert looked_up == [5, 0]
+    assert sorted((r.item_in_session, r.song_id) for r in spark.read.parquet(paths["songplays"]).collect()) == [(k, "S1") for k in range(5)]
