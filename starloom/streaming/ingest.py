@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import functions as SF
-from starloom.operators.loads import append_new_keys
+from starloom.operators.loads import append_new_keys, not_stored
 from starloom.plans.music import EVENT_KEY, EVENT_SCHEMA, PLAY_PAGE, lowest_song_per_key
 
 # Where a delivery file sits relative to the log root: log_data/YYYY/MM/<day>-events.json.
@@ -76,8 +76,13 @@ def ingest_play_fact(
     best = lowest_song_per_key(catalog, "title_artist_duration").cache()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        plays = batch.filter(F.col("page") == PLAY_PAGE).dropDuplicates(EVENT_KEY)
-        j = plays.join(
+        key = ["session_id", "item_in_session"]
+        plays = batch.filter(F.col("page") == PLAY_PAGE).withColumnsRenamed(dict(zip(EVENT_KEY, key, strict=True)))
+        # Stored plays and copies are left out before songs are looked up.
+        fresh, days = not_stored(batch.sparkSession, plays.withColumn("event_day", SF.epoch_ms_to_date("ts")), fact_path, key, "event_day")
+        if not days:
+            return
+        j = fresh.dropDuplicates(key).join(
             best,
             (F.col("song") == F.col("title")) & (F.col("artist") == F.col("artist_name")) & (F.col("length") == F.col("duration")),
             "left",
@@ -87,12 +92,11 @@ def ingest_play_fact(
             F.col("userId").alias("user_id"),
             "level",
             F.col("_song_id").alias("song_id"),
-            F.col("sessionId").alias("session_id"),
-            F.col("itemInSession").alias("item_in_session"),
+            *key,
             "file_name",
-            SF.epoch_ms_to_date("ts").alias("event_day"),
+            "event_day",
         )
-        append_new_keys(batch.sparkSession, rows, fact_path, ["session_id", "item_in_session"], "event_day")
+        rows.write.mode("append").partitionBy("event_day").parquet(fact_path)
 
     _run(event_file_stream(spark, source_dir, files_per_trigger), handle, checkpoint)
     best.unpersist()

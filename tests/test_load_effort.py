@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starloom.operators import loads
 from starloom.plans import event_files, music
 from starloom.sources import read_text_spread, write_many_folders
+from starloom.streaming import ingest
 
 
 def test_event_days_are_loaded_without_moving_rows(spark, tmp_path, monkeypatch):
@@ -77,3 +78,22 @@ def test_second_load_looks_up_no_song_for_known_plays(spark, tmp_path, monkeypat
     paths = music.keyed_load(spark, events, spark.createDataFrame(SONGS, music.SONG_SCHEMA), str(tmp_path / "load"))
     assert looked_up == [5, 0]
     assert sorted((r.item_in_session, r.song_id) for r in spark.read.parquet(paths["songplays"]).collect()) == [(k, "S1") for k in range(5)]
+
+
+def test_stored_plays_are_left_out_before_songs_are_looked_up(spark, tmp_path, monkeypatch):
+    compared, check = [], ingest.not_stored
+
+    def seen(session, rows, *rest):
+        fresh, days = check(session, rows, *rest)
+        compared.append(("song_id" in rows.columns, fresh.count()))
+        return fresh, days
+
+    monkeypatch.setattr(ingest, "not_stored", seen)
+    folder = tmp_path / "in/log_data/2018/10"
+    folder.mkdir(parents=True)
+    for day, items in ((30, range(3)), (31, range(4))):  # the second file brings three plays again
+        (folder / f"2018-10-{day}-events.json").write_text("".join(json.dumps(_play(1, k)) + "\n" for k in items))
+        catalog = spark.createDataFrame(SONGS, music.SONG_SCHEMA)
+        fact = ingest.ingest_play_fact(spark, str(tmp_path / "in"), catalog, str(tmp_path / "fact"), str(tmp_path / "checkpoint"))
+    assert compared == [(False, 3), (False, 1)]
+    assert sorted((r.item_in_session, r.song_id) for r in fact.collect()) == [(k, "S1") for k in range(4)]
