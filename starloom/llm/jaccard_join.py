@@ -3,8 +3,10 @@
 Candidates come from PartEnum signatures. Sets in the same or neighbouring
 size bands that are similar enough differ in at most k shingles, so when the
 shingle domain is split into k + t parts they agree on at least t of them. Small
-sets have one signature per pair of parts, with t = 2, and others one per part,
-with t above the number of parts that stay empty; similar sets share one. Shingles that
+sets have one signature per pair of parts, with t = 2, and others one per part, but
+only for their fullest k + 1 parts: of all the parts that similar sets agree on, the fullest
+is among those of both. So hardly any signature rests on one single shingle, which strangers
+share more and more often as texts are added. Shingles that
 many texts have, such as those of a shared notice, are left out of the domain as
 long as enough others remain: leaving the same ones out of two sets never makes
 them differ more, and a part that holds nothing else would bring strangers together.
@@ -101,10 +103,9 @@ def signatures(features: np.ndarray, begins: np.ndarray, percent: int, common: n
         group = band + above
         differ = 2 * tops[group] * (100 - percent) // (100 + percent)
         left = np.flatnonzero((size > 0) & (differ > 0))
-        # More parts than the least set of the group is likely to leave empty.
-        least = tops[np.maximum(group - 2, 0)] + 1
-        blank = differ * np.exp(-least / np.maximum(differ, 1))
-        spare = 1 + np.ceil(1.5 * blank + 3 * np.sqrt(blank)).astype(np.int64)
+        # Each set leaves out the parts it has beyond these, the emptiest ones.
+        own = np.minimum(differ, size * (100 - percent) // percent)
+        spare = 1 + -(-4 * differ // 5)
         for attempt in range(_RETRIES):
             if not len(left):
                 break
@@ -128,9 +129,16 @@ def signatures(features: np.ndarray, begins: np.ndarray, percent: int, common: n
             named = mix(total + mix(np.repeat(seed, parts) + number.astype(np.uint64)))
             alone = differ[left] > 3
             single = np.flatnonzero(np.repeat(alone, parts) & ~empty)
+            filled = np.bincount(owner[single], minlength=len(left))
+            # Set, fullness and part number in one word sort the parts of each set, the fullest first.
+            lack = 255 - np.minimum(np.bincount(part, minlength=len(total))[single], 255)
+            ranked = np.sort(owner[single] << 40 | lack << 32 | number[single])
+            kept = np.minimum(filled, own[left] + 1)
+            ranked = ranked[ranges(np.cumsum(filled) - filled, kept)]
+            single = first[ranked >> 40] + (ranked & 0xFFFFFFFF)
             keys.append(named[single])
             owners.append(left[owner[single]])
-            retry = alone & (np.bincount(owner[empty], minlength=len(left)) >= picked)
+            retry = alone & (filled <= own[left])
             for k in np.unique(differ[left][~alone]):
                 rows = np.flatnonzero(differ[left] == k)
                 for a, b in combinations(range(k + 2), 2):

@@ -118,3 +118,12 @@ def test_common_shingles_are_counted_over_all_texts(spark):
     marks = common_shingles(texts, 3)
     assert common_among(of("All rights reserved"), marks).tolist() == of("all rights reserved").tolist()
     assert not len(common_among(of("some rights reserved"), marks)) and not len(common_among(of("a5 b5 c5"), marks))
+
+
+def test_sets_that_share_single_shingles_stay_apart():
+    rng = np.random.default_rng(5)
+    own = rng.integers(1, 1 << 40, (400, 60), dtype=np.uint64)
+    own[:, ::3] = rng.integers(1, 3000, (400, 20), dtype=np.uint64)  # a few sets share each of these
+    sets = [np.unique(s) for s in own]
+    keys, owner = signatures(np.concatenate(sets), np.append(0, np.cumsum([len(s) for s in sets])), 80)
+    assert len(joined(keys, owner.astype(np.uint64))[2]) < 20
