@@ -15,7 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import dense_keys
@@ -26,6 +26,7 @@ from starloom.sources import read_table
 SONGS_PER_BLOCK = 100_000
 TASTE_WEIGHTS = (0.1, 0.3, 1.0)
 _USERS_AT_ONCE = 64
+_SONGS_AT_ONCE = 2048
 
 
 def play_counts(events: DataFrame) -> DataFrame:
@@ -60,47 +61,84 @@ def blended(taste: tuple[DataFrame, DataFrame], popularity: tuple[DataFrame, Dat
     return taste[0].join(users, "id").select("id", both), taste[1].withColumn("features", weighed).join(songs, "id").select("id", both)
 
 
+def _strength(typical: float = 0.0) -> tuple[F.Column, F.Column]:
+    """Length of a vector without its last number, and the most it can yield with a vector of length ``typical``."""
+    rest = F.slice("features", F.lit(1), F.size("features") - 1)
+    length = F.sqrt(F.aggregate(rest, F.lit(0.0), lambda total, x: total + x * x.cast("double")))
+    return length, length * F.lit(typical) + F.abs(F.element_at("features", -1))
+
+
+def _most(vectors: np.ndarray) -> np.ndarray:
+    """For each vector its length without the last number, and that number's size: two factors of a bound on any product."""
+    return np.stack([np.linalg.norm(vectors[:, :-1], axis=1), np.abs(vectors[:, -1])], axis=1)
+
+
 def best_unplayed(counts: DataFrame, users: DataFrame, songs: DataFrame, k: int = 10) -> DataFrame:
     """For each user the ``k`` songs with the largest product of vectors among those not in ``counts``.
 
-    Songs are compared in blocks of bounded size, which all tasks read in turn;
-    a block keeps ``k`` songs per user. Columns: ``user``, ``item``, ``rank``, ``score``.
+    Songs are compared in blocks of bounded size, those with the longest vectors
+    first. No product exceeds that of the lengths, so a user is done as soon as
+    no song that is left can beat the ``k`` found; most never meet the many
+    little known songs. Columns: ``user``, ``item``, ``rank``, ``score``.
     """
     played = counts.groupBy(F.col("user").alias("id")).agg(F.collect_set("item").alias("played"))
-    listeners = cut_lineage(users.join(played, "id"))
-    songs = cut_lineage(songs)
-    found = []
-    for low in range(0, (songs.agg(F.max("id")).first()[0] or 0) + 1, SONGS_PER_BLOCK):
-        block = songs.where(F.col("id").between(low, low + SONGS_PER_BLOCK - 1)).toArrow()
-        if not len(block):
-            continue
-        ids = block["id"].to_numpy()
-        order = np.argsort(ids)
-        vectors = np.stack(block["features"].to_numpy())[order]
-        shared = songs.sparkSession.sparkContext.broadcast((ids[order], vectors))
+    none = [F.array_repeat(F.lit(-1), k).alias("items"), F.array_repeat(F.lit(float("-inf")).cast("float"), k).alias("scores")]
+    waiting = cut_lineage(users.join(played, "id").select("id", "features", "played", *none))
+    typical = waiting.agg(F.avg(_strength()[0])).first()[0] or 0.0
+    blocks = songs.count() // SONGS_PER_BLOCK + 1
+    ranged = songs.select("id", "features").repartitionByRange(blocks, _strength(typical)[1].desc(), "id")
+    songs = cut_lineage(ranged.withColumn("block", F.spark_partition_id()))
+    length, last = _strength()
+    tops = songs.groupBy("block").agg(F.max(length).alias("length"), F.max(last).alias("last")).orderBy("block").collect()
+    layout, found = "id int, features array<float>, played array<int>, items array<int>, scores array<float>, more boolean", []
+    for at, top in enumerate(tops):
+        block = songs.where(F.col("block") == top.block).toArrow()
+        vectors = np.stack(block["features"].to_numpy())
+        order = np.argsort(-(_most(vectors) @ [typical, 1.0]), kind="stable")
+        ids, vectors = block["id"].to_numpy()[order], vectors[order]
+        later = np.array([[t.length, t.last] for t in tops[at + 1 :]] or [[0.0, 0.0]]).max(axis=0)
+        slices = np.maximum.reduceat(_most(vectors), np.arange(0, len(ids), _SONGS_AT_ONCE))
+        slices = np.maximum.accumulate(slices[::-1])[::-1]  # what this slice and those behind it can reach
+        shared = songs.sparkSession.sparkContext.broadcast((ids, np.argsort(ids), vectors, slices, later, at + 1 < len(tops)))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, vectors = shared.value
+            ids, by_id, vectors, slices, later, more = shared.value
             for batch in batches:
                 for first in range(0, len(batch), _USERS_AT_ONCE):
                     part = batch.slice(first, _USERS_AT_ONCE)
-                    score = np.stack(part["features"].to_numpy(zero_copy_only=False)) @ vectors.T
-                    for row, known in enumerate(part["played"].to_pylist()):
-                        at = np.searchsorted(ids, known)
-                        at = np.minimum(at, len(ids) - 1)
-                        score[row, at[ids[at] == known]] = -np.inf
-                    few = min(k, len(ids))
-                    best = np.argpartition(-score, few - 1, axis=1)[:, :few]
-                    kept = np.take_along_axis(score, best, axis=1)
-                    row, column = np.nonzero(kept > -np.inf)
-                    user = part["id"].to_numpy()[row]
-                    yield pa.RecordBatch.from_arrays([pa.array(user), pa.array(ids[best[row, column]]), pa.array(kept[row, column].astype(float))], names=["user", "item", "score"])
-
-        found.append(listeners.mapInArrow(search, "user int, item int, score double"))
+                    mine, items, scores = (np.stack(part[c].to_numpy(zero_copy_only=False)) for c in ("features", "items", "scores"))
+                    reach = _most(mine) * 1.0001  # products are rounded
+                    known = part["played"].flatten().to_numpy()
+                    row = np.repeat(np.arange(len(part)), part["played"].value_lengths().to_numpy())
+                    place = by_id[np.minimum(np.searchsorted(ids, known, sorter=by_id), len(ids) - 1)]
+                    row, place = row[ids[place] == known], place[ids[place] == known]
+                    row, place = row[np.argsort(place)], np.sort(place)
+                    for number, low in enumerate(range(0, len(ids), _SONGS_AT_ONCE)):
+                        if not (reach @ slices[number] >= scores.min(axis=1)).any():
+                            break
+                        score = mine @ vectors[low : low + _SONGS_AT_ONCE].T
+                        a, b = np.searchsorted(place, (low, low + _SONGS_AT_ONCE))
+                        score[row[a:b], place[a:b] - low] = -np.inf
+                        for user in np.flatnonzero(score.max(axis=1) >= scores.min(axis=1)):
+                            all_scores = np.append(scores[user], score[user])
+                            all_items = np.append(items[user], ids[low : low + _SONGS_AT_ONCE])
+                            few = np.flatnonzero(all_scores >= np.partition(all_scores, -k)[-k])
+                            few = few[np.lexsort((all_items[few], -all_scores[few]))[:k]]
+                            items[user], scores[user] = all_items[few], all_scores[few]
+                    ends = pa.array(np.arange(len(part) + 1, dtype=np.int32) * k)
+                    lists = [pa.ListArray.from_arrays(ends, pa.array(x.ravel())) for x in (items, scores)]
+                    unsettled = pa.array((reach @ later >= scores.min(axis=1)) & more)
+                    yield pa.RecordBatch.from_arrays([part["id"], part["features"], part["played"], *lists, unsettled], names=["id", "features", "played", "items", "scores", "more"])
+
+        seen = cut_lineage(waiting.mapInArrow(search, layout))
+        found.append(seen.where("NOT more").select("id", "items", "scores"))
+        waiting = seen.where("more").drop("more")
+        if waiting.isEmpty():
+            break
     if not found:
         return counts.select("user", "item", F.lit(0).alias("rank"), F.lit(0.0).alias("score")).limit(0)
-    ranked = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
-    return reduce(DataFrame.unionByName, found).withColumn("rank", ranked).where(F.col("rank") <= k).select("user", "item", "rank", "score")
+    best = reduce(DataFrame.unionByName, found).select(F.col("id").alias("user"), F.posexplode(F.arrays_zip("items", "scores")).alias("place", "song"))
+    return best.where("song.items >= 0").select("user", F.col("song.items").alias("item"), (F.col("place") + 1).alias("rank"), F.col("song.scores").cast("double").alias("score"))
 
 
 def hit_rates(counts: DataFrame, k: int = 10, one_in: int = 5) -> DataFrame:

@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from starloom.plans import recommendations
@@ -41,3 +42,20 @@ def test_ranks_and_scores(spark, sf_dir):
     for a, b in zip(rows, rows[1:], strict=False):
         assert (b.rank == a.rank + 1 and b.score <= a.score) if a.user_id == b.user_id else (a.rank == 10 and b.rank == 1)
     assert got.groupBy("user_id").agg(F.collect_list("song").alias("songs")).select("songs").distinct().count() > 5
+
+
+def test_search_stops_early_and_finds_the_best(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "SONGS_PER_BLOCK", 300)
+    monkeypatch.setattr(recommendations, "_SONGS_AT_ONCE", 50)
+    rng = np.random.default_rng(3)
+    mine = np.append(rng.normal(size=(70, 4)), np.ones((70, 1)), axis=1).astype(np.float32)
+    theirs = (rng.normal(size=(2000, 5)) * rng.pareto(1.5, (2000, 1))).astype(np.float32)
+    known = {(user, int(item)) for user in range(70) for item in [*np.argsort(-(theirs @ mine[user]))[:5], user]}
+    vectors = [spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "id int, features array<float>") for x in (mine, theirs)]
+    rounds = []
+    monkeypatch.setattr(recommendations, "cut_lineage", lambda df: rounds.append(df.columns) or df.localCheckpoint())
+    got = recommendations.best_unplayed(spark.createDataFrame(sorted(known), "user int, item int"), *vectors, 10).collect()
+    score = mine @ theirs.T
+    score[tuple(np.array(sorted(known)).T)] = -np.inf
+    assert {(r.user, r["rank"]): r.item for r in got} == {(u, k + 1): int(i) for u in range(70) for k, i in enumerate(np.argsort(-score[u])[:10])}
+    assert sum("more" in columns for columns in rounds) < 5  # of seven blocks
