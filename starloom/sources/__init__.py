@@ -52,19 +52,23 @@ def read_json_tree(
     suffix: str = ".json",
     path_column: str = "source_path",
 ) -> DataFrame:
-    """Every ``*<suffix>`` file at any depth under ``root``, one JSON object per file.
+    """Every ``*<suffix>`` file at any depth under ``root``, one small file per JSON object.
 
-    The source file of each row is kept in ``path_column``, taken from the
-    hidden ``_metadata`` column, so no driver-side file listing is needed.
+    Files are fetched whole and parsed line by line: Spark's line reader copies
+    the Hadoop settings for each file, which takes longer than reading a small
+    one. Only compressed files go through it. The source file of each row is
+    kept in ``path_column``.
     """
-    df = (
-        spark.read.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", f"*{suffix}")
-        .option("multiLine", "false")
-        .json(root)
-    )
-    return df.withColumn(path_column, F.col("_metadata.file_path"))
+    options = {"recursiveFileLookup": "true", "pathGlobFilter": f"*{suffix}"}
+    path = F.col("_metadata.file_path").alias(path_column)
+    if suffix.endswith(COMPRESSED_SUFFIXES):
+        return spark.read.schema(schema).options(**options).json(root).select("*", path)
+    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    files = spark.read.format("binaryFile").options(**options).load(root)
+    lines = files.select(F.explode(F.split(F.col("content").cast("string"), "\r\n|\r|\n")).alias("_line"), path)
+    # A line may hold an array of objects; one that is no JSON gives a row of NULLs.
+    objects = F.coalesce(F.from_json("_line", T.ArrayType(fields)), F.array(F.lit(None).cast(fields)))
+    return lines.where(F.trim("_line") != "").select(F.inline(objects), path_column)
 
 
 def read_csv(
@@ -159,6 +163,7 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 UNSPLITTABLE_SUFFIXES = (".gz", ".zst", ".zip", ".lz4", ".snappy")
+COMPRESSED_SUFFIXES = (*UNSPLITTABLE_SUFFIXES, ".bz2", ".deflate")
 
 
 def read_text_spread(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import loads
 from starloom.plans import event_files, music
-from starloom.sources import read_text_spread, write_many_folders
+from starloom.sources import read_json_tree, read_text_spread, write_many_folders
 from starloom.streaming import ingest
 
 
@@ -97,3 +97,15 @@ def test_stored_plays_are_left_out_before_songs_are_looked_up(spark, tmp_path, m
         fact = ingest.ingest_play_fact(spark, str(tmp_path / "in"), catalog, str(tmp_path / "fact"), str(tmp_path / "checkpoint"))
     assert compared == [(False, 3), (False, 1)]
     assert sorted((r.item_in_session, r.song_id) for r in fact.collect()) == [(k, "S1") for k in range(4)]
+
+
+def test_small_json_files_are_fetched_whole(spark, tmp_path):
+    # Lines made up for the test, some of them broken on purpose.
+    texts = {"a/1.json": '{"k": "x", "n": 1}', "a/b/2.json": '{"k": "y", "n": "no"}\r\n\n[{"k": "z"}, {"n": 2}]\n[]\nno json', "a/3.txt": '{"k": "w"}', "4.json": ""}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text, newline="")
+    got = read_json_tree(spark, str(tmp_path), "k string, n long")
+    assert "FileScan binaryFile" in got._jdf.queryExecution().executedPlan().toString()
+    rows = sorted((r.source_path.rsplit("/", 1)[1], str(r.k), r.n or 0) for r in got.collect())
+    assert rows == [("1.json", "x", 1), ("2.json", "None", 0), ("2.json", "None", 2), ("2.json", "y", 0), ("2.json", "z", 0)]
